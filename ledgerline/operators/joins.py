@@ -1,0 +1,29 @@
+"""Joins of a fact table to a lookup table, with the broadcast decision checked by size.
+
+A lookup is broadcast only after counting it and finding it under ``max_broadcast_rows``;
+otherwise the join shuffles on the key and relies on adaptive execution to split skewed
+partitions (``spark.sql.adaptive.skewJoin.enabled``), so one hot key does not land whole
+on one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left",
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                lookup_rows: int | None = None) -> DataFrame:
+    """Join ``facts`` to ``lookup`` on ``on``; broadcast ``lookup`` only when its row count
+    is known to be at most ``max_broadcast_rows``.
+
+    ``lookup_rows`` may carry a count already taken; otherwise the lookup is counted here.
+    """
+    n = lookup.count() if lookup_rows is None else lookup_rows
+    side = F.broadcast(lookup) if n <= max_broadcast_rows else lookup
+    return facts.join(side, on=on, how=how)
