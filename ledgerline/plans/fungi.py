@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.models.classifiers import FEATURES, decision_tree
-from ledgerline.models.kernel import fit_kernel_classifier
+from ledgerline.models.kernel import fit_kernel_classifier, fit_on_features, random_fourier_features
 from ledgerline.operators.features import long_one_hot, one_hot_columns, vocabulary
-from ledgerline.operators.sampling import exact_holdout, exact_sample, split_frames
-from ledgerline.selection.crossval import diagnose_fit
+from ledgerline.operators.sampling import exact_holdout, exact_sample, split_frames, stratified_folds
+from ledgerline.selection.crossval import diagnose_fit, fold_scores
 from ledgerline.sources.schemas import FUNGI_ATTRIBUTES
+from ledgerline.session import right_size
 from ledgerline.sources.tables import read_table
 
 TABLE = "fungi"
@@ -87,10 +88,8 @@ def fungi_rbf_svm(spark: SparkSession, base: str, seed: int = 0, gamma: float |
                       F.when(F.col("margin") > 0, "p").otherwise("e").alias("predicted"))
 
 
-def _kernel_fit(names: list[str]):
-    def fit(train: DataFrame, params: dict):
-        return fit_kernel_classifier(train, names, "label", C=1.0, gamma=params["gamma"])
-    return fit
+def _svc_fit(train: DataFrame, params: dict):
+    return fit_on_features(train, "label", C=1.0, n=params["rows"])
 
 
 def fungi_gamma_validation_curve(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
@@ -104,15 +103,20 @@ def fungi_gamma_validation_curve(spark: SparkSession, base: str, seed: int = 0)
 
 
 def _validation(sample: DataFrame, names: list[str], seed: int) -> DataFrame:
-    from ledgerline.operators.sampling import stratified_folds
-    from ledgerline.selection.crossval import fold_scores
+    """The fold loop over kernel widths.  The feature map depends on gamma but not on the
+    training rows, so it is computed once per gamma for the whole sample and cached; the
+    three folds of every gamma then fit and score on those cached features."""
     spark = sample.sparkSession
-    folded = stratified_folds(sample, KEY, "label", 3, seed).cache()
+    n = sample.count()
+    folded = right_size(stratified_folds(sample, KEY, "label", 3, seed, n=n), n).cache()
+    frames = [random_fourier_features(folded, names, g, seed=seed).select("fold", "label", "rff").cache()
+              for g in GAMMAS]
     settings = [{"gamma": g} for g in GAMMAS]
     try:
-        scores = fold_scores(folded, "label", settings, _kernel_fit(names), "accuracy", 3,
-                             train_scores=True)
+        scores = fold_scores(frames, "label", settings, _svc_fit, "accuracy", 3, train_scores=True)
     finally:
+        for f in frames:
+            f.unpersist()
         folded.unpersist()
     rows = []
     for i, g in enumerate(GAMMAS):

@@ -73,3 +73,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
+    """Fewer partitions for a small table that iterative fits will scan many times.
+
+    Each solver iteration is a Spark job with one task per partition; a few hundred rows
+    spread over many partitions pay the task overhead many times per iteration.  Large
+    tables keep their partitioning (about ``rows_per_partition`` rows each).
+    """
+    target = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
