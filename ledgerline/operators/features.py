@@ -82,10 +82,8 @@ def fit_deviation_flags(df: DataFrame, key: str | Column, label: str | Column,
     """
     k = F.col(key) if isinstance(key, str) else key
     lab = F.col(label) if isinstance(label, str) else label
-    counted = (df.select(k.alias(key_name), lab.alias("__label"))
-               .groupBy(key_name).pivot("__label", list(classes)).agg(F.count(F.lit(1))))
-    counted = counted.select(key_name, *[F.coalesce(F.col(str(c)), F.lit(0)).alias(f"__n{c}")
-                                         for c in classes])
+    counted = (df.select(k.alias(key_name), lab.alias("__label")).groupBy(key_name)
+               .agg(*[F.count_if(F.col("__label") == F.lit(c)).alias(f"__n{c}") for c in classes]))
     total = sum((F.col(f"__n{c}") for c in classes[1:]), F.col(f"__n{classes[0]}"))
     counted = counted.withColumn("__n", total)
     every = Window.partitionBy()

@@ -40,14 +40,15 @@ def group_share(df: DataFrame, key: str | Column, label: str | Column,
 def pivot_shares(df: DataFrame, key: str, label: str, classes: Sequence, prefix: str) -> DataFrame:
     """Wide per-key table: n and the share of each class in ``classes`` (NULL for an unseen class).
 
-    The class columns are listed up front so ``pivot`` needs no extra pass to find them.
+    The classes are known up front, so each is a conditional count in one aggregate (one
+    shuffle) rather than a two-phase ``pivot``.
     """
-    counted = df.groupBy(key).pivot(label, list(classes)).agg(F.count(F.lit(1)))
-    names = [str(c) for c in classes]
-    n = sum((F.coalesce(F.col(c), F.lit(0)) for c in names[1:]), F.coalesce(F.col(names[0]), F.lit(0)))
+    counts = [F.count_if(F.col(label) == F.lit(c)).alias(str(c)) for c in classes]
+    counted = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *counts)
     return counted.select(
-        key, n.cast("long").alias("n"),
-        *[(F.col(c) / n).alias(f"{prefix}{c}") for c in names])
+        key, "n",
+        *[(F.when(F.col(str(c)) > 0, F.col(str(c))) / F.col("n")).alias(f"{prefix}{c}")
+          for c in classes])
 
 
 def yearly_calendar(spark: SparkSession, years: DataFrame, year_col: str = "year") -> DataFrame:

@@ -84,8 +84,9 @@ def agency_fine_by_outcome_pivot(spark: SparkSession, base: str) -> DataFrame:
     df = _since(spark, base, ["agency_name", LABEL, "fine_amount"]).select(
         agency_category("agency_name").alias("agency"), label_with_missing(LABEL).alias("class"),
         "fine_amount").where(F.col("agency").isNotNull())
-    wide = df.groupBy("agency").pivot("class", [0, 1, 2]).agg(F.avg("fine_amount"))
-    return wide.select("agency", *[F.col(str(c)).alias(f"class_{c}") for c in (0, 1, 2)])
+    # Known classes: conditional means in one aggregate instead of a two-phase pivot.
+    return df.groupBy("agency").agg(*[
+        F.avg(F.when(F.col("class") == c, F.col("fine_amount"))).alias(f"class_{c}") for c in (0, 1, 2)])
 
 
 AGENCY_FINE_BY_OUTCOME_PIVOT_SQL = f"""
@@ -231,8 +232,8 @@ def inspector_deviation_flags(spark: SparkSession, base: str, low: float = 0.7,
     """
     df = _since(spark, base, ["inspector_name", LABEL]).select(
         F.lower("inspector_name").alias("inspector"), label_with_missing(LABEL).alias("class"))
-    wide = df.groupBy("inspector").pivot("class", [0, 1, 2]).agg(F.count(F.lit(1)))
-    wide = wide.select("inspector", *[F.coalesce(F.col(str(c)), F.lit(0)).alias(f"n_{c}") for c in (0, 1, 2)])
+    wide = df.groupBy("inspector").agg(*[
+        F.count_if(F.col("class") == c).alias(f"n_{c}") for c in (0, 1, 2)])
     wide = wide.withColumn("n", F.col("n_0") + F.col("n_1") + F.col("n_2"))
     every = Window.partitionBy()
     # The window spans the per-inspector table (one row per inspector), not raw tickets.
