@@ -109,3 +109,15 @@ def apply_flags(df: DataFrame, flags: DataFrame, key: str | Column, key_name: st
     keyed = df.withColumn(key_name, k)
     joined = join_lookup(keyed, flags, key_name, "left", max_broadcast_rows)
     return joined.fillna(0, subset=list(flag_cols)).drop(key_name)
+
+
+def array_to_columns(df: DataFrame, col: str, names: Sequence[str], keep: bool = False) -> DataFrame:
+    """Spread an array (or ml vector) column into one named column per element."""
+    from pyspark.ml.linalg import VectorUDT
+    from pyspark.ml.functions import vector_to_array
+
+    src = F.col(col)
+    if isinstance(df.schema[col].dataType, VectorUDT):
+        src = vector_to_array(src)
+    others = [c for c in df.columns if keep or c != col]
+    return df.select(*others, *[src[i].alias(n) for i, n in enumerate(names)])

@@ -269,3 +269,30 @@ def compliance_auc_grid_search(spark: SparkSession, base: str, seed: int = 0) ->
     scores = grid_search(feats, KEY, "label", FEATURE_COLUMNS, grid, metric="auc", k=3, seed=seed)
     return scores.select("C", "tol", F.col("mean_score").alias("mean_auc"), "best")
 
+
+
+def _tuning_features(spark: SparkSession, base: str, seed: int) -> DataFrame:
+    labelled = labelled_tickets(spark, base)
+    flags = fit_inspector_flags(labelled).cache()
+    sample = exact_sample(labelled, KEY, 0.05, seed)
+    return ticket_features(sample, flags).withColumn("label", F.col(LABEL).cast("double"))
+
+
+def ticket_learning_curve(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """Train and validation AUC of the logistic ticket model (C = 1) against training size
+    (10 to 100% of each training fold), 3 folds on the 5% tuning sample."""
+    from ledgerline.selection.crossval import learning_curve
+    from ledgerline.selection.fitters import logistic_model
+    feats = _tuning_features(spark, base, seed)
+    return learning_curve(feats, KEY, "label", FEATURE_COLUMNS, logistic_model(1.0), seed=seed)
+
+
+def ticket_model_comparison(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """Learning curves of logistic, nearest-neighbour (k = 5), approximate kernel and forest
+    models on the same folds of the 5% tuning sample, by AUC."""
+    from ledgerline.selection.crossval import compare_models
+    from ledgerline.selection.fitters import forest_model, kernel_model, logistic_model, neighbour_model
+    feats = _tuning_features(spark, base, seed)
+    fits = {"logistic": logistic_model(1.0), "neighbours": neighbour_model(KEY, 5),
+            "kernel": kernel_model(1.0, seed=seed), "forest": forest_model(10, seed)}
+    return compare_models(feats, KEY, "label", FEATURE_COLUMNS, fits, seed=seed)

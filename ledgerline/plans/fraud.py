@@ -217,3 +217,18 @@ def fraud_recall_grid_search(spark: SparkSession, base: str, seed: int = 0) -> D
     scores = grid_search(train, KEY, "label", CARD_FEATURES, grid, metric="recall", k=3, seed=seed)
     return scores.select(F.col("C").cast("double"), F.col("penalty"),
                          F.col("mean_score").alias("mean_recall"), "best")
+
+
+def fraud_kernel_confusion_matrix(spark: SparkSession, base: str, seed: int = 0, C: float = 1.0,
+                                  gamma: float | None = None, threshold: float = 0.0) -> DataFrame:
+    """Confusion matrix of an approximate RBF-kernel classifier on the held-out payments,
+    predicting fraud when its margin is strictly above ``threshold``.
+
+    The margin scale belongs to this approximation, so the threshold is a parameter to choose
+    from its own margins rather than one carried over from an exact kernel solver.
+    """
+    from ledgerline.models.kernel import fit_kernel_classifier
+    train, test = fraud_split(spark, base, seed)
+    clf = fit_kernel_classifier(train, CARD_FEATURES, "label", C=C, gamma=gamma, seed=seed)
+    scored = clf.transform(test).withColumn("pred", apply_threshold("margin", threshold))
+    return confusion_matrix(spark, scored, LABEL, "pred")
