@@ -108,6 +108,46 @@ def compliance_feature_build(spark: SparkSession, base: str) -> DataFrame:
                          .select(*out_cols)))
 
 
+def _feature_sql() -> str:
+    from ledgerline.plans.ticket_prep import AGENCY_CASE_SQL, DISPOSITION_CASE_SQL
+    fmt = "'%Y-%m-%d %H:%M:%S'"
+    raw = ", ".join(["ticket_id", "agency_name", "disposition", "ticket_issued_date", "hearing_date",
+                     "inspector_name", "city"] + MONEY)
+    agency = AGENCY_CASE_SQL.replace("agency_name", "u.agency_name")
+    disp = DISPOSITION_CASE_SQL.replace("disposition", "u.disposition")
+    us = (f"epoch_us(try_strptime(u.hearing_date, {fmt})) - "
+          f"epoch_us(try_strptime(u.ticket_issued_date, {fmt}))")
+    flags = ",\n  ".join(
+        f"CAST(n{c} > 0 AND (n{c} / n >= 1.3 * p{c} OR n{c} / n <= 0.7 * p{c}) AS INTEGER) "
+        f"AS compliance_by_inspector_{c}" for c in (0, 1))
+    return f"""
+WITH tr AS (SELECT DISTINCT * FROM tickets_train WHERE compliance IN (0, 1)
+            AND try_strptime(ticket_issued_date, {fmt}) >= TIMESTAMP '2004-01-01'),
+w AS (SELECT lower(inspector_name) AS inspector, count(*) AS n,
+        count(*) FILTER (WHERE compliance = 0) AS n0, count(*) FILTER (WHERE compliance = 1) AS n1
+      FROM tr GROUP BY 1),
+p AS (SELECT sum(n0) / sum(n) AS p0, sum(n1) / sum(n) AS p1 FROM w),
+f AS (SELECT inspector,
+  {flags}
+  FROM w, p),
+u AS (SELECT 'train' AS source, {raw}, compliance FROM tr
+      UNION ALL SELECT DISTINCT 'score', {raw}, CAST(NULL AS INTEGER) FROM tickets_score)
+SELECT u.source, u.ticket_id, coalesce(u.fine_amount, 0.0) AS fine_amount,
+  {", ".join("u." + c for c in MONEY[1:])},
+  {", ".join(f"CAST(coalesce(({agency}) = '{v}', false) AS INTEGER) AS {k}" for k, v in AGENCY_FLAGS.items())},
+  {", ".join(f"CAST(({disp}) = '{v}' AS INTEGER) AS {k}" for k, v in DISPOSITION_FLAGS.items())},
+  coalesce(CAST(floor(({us}) / 86400000000.0) + 1 AS BIGINT), 0) AS time_gap,
+  coalesce(f.compliance_by_inspector_0, 0) AS compliance_by_inspector_0,
+  coalesce(f.compliance_by_inspector_1, 0) AS compliance_by_inspector_1,
+  CAST(coalesce(lower(u.city) = 'lakemont', false) AS INTEGER) AS from_home_city,
+  u.compliance
+FROM u LEFT JOIN f ON lower(u.inspector_name) = f.inspector
+"""
+
+
+COMPLIANCE_FEATURE_BUILD_SQL = _feature_sql()
+
+
 def holdout_split(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """Labelled training tickets split 75/25: exactly ceil(0.25 n) 'test' rows, by ticket_id hash."""
     from ledgerline.plans.ticket_prep import labelled_training_tickets

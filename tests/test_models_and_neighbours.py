@@ -22,6 +22,7 @@ SQL_CASES = [
     (tumour.tumour_mean_row_class, tumour.TUMOUR_MEAN_ROW_CLASS_SQL, None),
     (curves.curve_linear_fit, curves.CURVE_LINEAR_FIT_SQL, None),
     (fungi.fungi_one_hot, fungi.FUNGI_ONE_HOT_SQL, ["specimen_id", "feature"]),
+    (compliance.compliance_feature_build, compliance.COMPLIANCE_FEATURE_BUILD_SQL, ["source", "ticket_id"]),
 ]
 
 
