@@ -70,3 +70,25 @@ def top_groups(df: DataFrame, key: str | Column, k: int, key_name: str = "key")
     ranked = Window.orderBy(F.col("n").desc(), F.col(key_name).asc())
     # The window runs over at most k rows.
     return top.select(F.row_number().over(ranked).cast("int").alias("rank"), key_name, "n")
+
+
+def first_distinct(df: DataFrame, order: Sequence[str], key: str, k: int) -> DataFrame:
+    """The first ``k`` rows in ``order`` after keeping one row per ``key``, for tables whose
+    repeated keys are exact copies (so copies sort next to each other).
+
+    Instead of de-duplicating the whole table (a full shuffle), take the first m rows with
+    a per-task top-m (TakeOrderedAndProject) and grow m until they hold k distinct keys.  Any
+    key outside the first m rows sorts after all of them, so the answer is exact.
+    """
+    m = max(4 * k, 16)
+    total = None
+    while True:
+        head = df.orderBy(*order).limit(m).cache()
+        if head.select(key).distinct().count() >= k:
+            break
+        total = df.count() if total is None else total
+        if m >= total:
+            break
+        head.unpersist()
+        m *= 4
+    return head.dropDuplicates([key]).orderBy(*order).limit(k)

@@ -17,6 +17,7 @@ from ledgerline.operators.joins import join_lookup
 from ledgerline.operators.profile import histogram
 from ledgerline.operators.summarize import (
     class_distribution,
+    first_distinct,
     group_share,
     pivot_shares,
     top_groups,
@@ -152,11 +153,14 @@ GROUP BY lower(city) ORDER BY n DESC, city LIMIT 20
 
 
 def earliest_tickets(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """The ``k`` earliest-issued training tickets (ties by ticket_id), any date."""
-    df = train_tickets(spark, base, ["ticket_issued_date", "agency_name", "fine_amount"])
-    df = df.select(KEY, parse_timestamp("ticket_issued_date").alias("issued"), "agency_name",
-                   "fine_amount").where(F.col("issued").isNotNull())
-    return df.orderBy("issued", KEY).limit(k)
+    """The ``k`` earliest-issued training tickets (ties by ticket_id), any date.
+
+    Repeated tickets are exact copies, so the distinct first k come from a per-task top-m
+    (no shuffle of the whole table for the de-duplication).
+    """
+    df = read_table(spark, base, "tickets_train").select(
+        KEY, parse_timestamp("ticket_issued_date").alias("issued"), "agency_name", "fine_amount")
+    return first_distinct(df.where(F.col("issued").isNotNull()), ["issued", KEY], KEY, k)
 
 
 EARLIEST_TICKETS_SQL = """

@@ -163,18 +163,38 @@ SELECT (SELECT sample_id FROM t ORDER BY distance, sample_id LIMIT 1) AS nearest
 """
 
 
-def tumour_knn_study(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
-    """75/25 split by sample id; every sample labelled by its nearest training sample;
-    accuracy per split."""
+def _study_predictions(spark: SparkSession, base: str, seed: int) -> DataFrame:
+    """Every sample with its split and the target of its nearest training sample."""
     s = samples(spark, base)
-    split = exact_holdout(s, "id", 0.25, seed).cache()
+    split = exact_holdout(s, "id", 0.25, seed)
     train = split.where(F.col("split") == "train")
     nb = nearest_neighbors(split, train, 1, exclude_self=False)
-    pred = nb.select("query_id", F.col("neighbour_target").alias("pred"))
-    scored = split.join(pred, split["id"] == pred["query_id"], "left")
+    pred = nb.select("query_id", F.col("neighbour_target").cast("int").alias("predicted"))
+    return split.join(pred, split["id"] == pred["query_id"], "left").select(
+        F.col("id").alias(KEY), "split", "target", "predicted")
+
+
+def tumour_knn_study(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """75/25 split by sample id; every sample labelled by its nearest training sample;
+    accuracy per split."""
+    scored = _study_predictions(spark, base, seed)
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("pred") == F.col("target")).cast("double")).alias("accuracy"))
+        F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("accuracy"))
+
+
+def tumour_knn_test_predictions(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """The study's predictions for the held-out samples: target and nearest-training-sample class."""
+    return (_study_predictions(spark, base, seed).where(F.col("split") == "test")
+            .select(KEY, "target", "predicted"))
+
+
+def tumour_knn_accuracy_by_split_class(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """The study's accuracy per split and true class (malignant 0, benign 1)."""
+    scored = _study_predictions(spark, base, seed)
+    return scored.groupBy("split", "target").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("accuracy"))
 
 
 def tumour_neighbors_approx(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

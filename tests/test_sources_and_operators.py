@@ -113,3 +113,12 @@ def test_threshold_strict(spark):
     from ledgerline.metrics.binary import apply_threshold
     df = spark.createDataFrame([(-220.0,), (-219.9,)], "s double")
     assert [r[0] for r in df.select(apply_threshold("s", -220.0)).collect()] == [0, 1]
+
+
+def test_first_distinct_with_many_copies(spark):
+    from ledgerline.operators.summarize import first_distinct
+    # The earliest key has 100 exact copies, more than the first probe holds.
+    rows = [(1, 1.0)] * 100 + [(k, float(k)) for k in range(2, 50)] + [(3, 3.0)] * 10
+    df = spark.createDataFrame(rows, "k long, t double")
+    out = [r["k"] for r in first_distinct(df, ["t", "k"], "k", 5).collect()]
+    assert out == [1, 2, 3, 4, 5]
