@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_timestamp
 from ledgerline.functions.text import (
-    MALFORMED_CODE,
     agency_category,
     code_chapter,
     code_prefix,
@@ -312,7 +311,7 @@ FROM t
 """
 
 __all__ = [
-    "KEY", "LABEL", "SINCE", "MALFORMED_CODE", "train_tickets", "score_tickets", "both_tables",
+    "KEY", "LABEL", "SINCE", "train_tickets", "score_tickets", "both_tables",
     "labelled_training_tickets", "ticket_time_gaps", "violation_code_chapters",
     "agency_categories", "home_city_flags", "shared_category_values",
     "disposition_common_indicators", "ticket_raw_frame",

@@ -12,7 +12,6 @@ checkpoint lets a stopped job resume where it left off.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.plans.compliance import RAW_COLUMNS, ComplianceFit, fit_compliance_model, load_fit, save_fit
 from ledgerline.plans.ticket_prep import KEY, SCORE

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import day_gap, parse_timestamp
 from ledgerline.functions.text import (

@@ -6,7 +6,6 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import compliance
 from ledgerline.streaming.scoring import read_scores, score_stream
