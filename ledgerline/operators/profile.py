@@ -2,7 +2,7 @@
 histograms, and approximate quantiles and distinct counts.
 
 Each profile is one aggregate pass over the input (column statistics are computed side by
-side in one ``agg``), then reshaped to a long table with ``unpivot`` or ``stack``.
+side in one ``agg``), then reshaped to a long table by exploding an array of per-column structs.
 """
 
 from __future__ import annotations
@@ -18,10 +18,6 @@ def _is_float(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (DoubleType, FloatType))
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def table_info(df: DataFrame, table: str) -> DataFrame:
     """Per column: 1-based position, stored type name, non-null count, and the table's
     row and column counts.  One aggregate pass."""
@@ -177,3 +173,20 @@ def top_value_share(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counted.groupBy("column").agg(
         F.max(F.when(F.col("value").isNotNull(), F.col("n"))).alias("top_n"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_n"))
+
+
+def drop_uninformative(df: DataFrame, max_null: float = 0.9, max_top: float = 0.99,
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """Remove near-empty (NULL fraction >= ``max_null``) or near-constant (top-value share
+    >= ``max_top``) columns, except those in ``keep``.
+
+    One counting pass decides; only column names reach the driver.
+    """
+    cols = [c for c in df.columns if c not in keep]
+    n = df.count()
+    if n == 0:
+        return df
+    stats = top_value_share(df, cols).collect()
+    drop = [r["column"] for r in stats
+            if (r["null_n"] or 0) / n >= max_null or (r["top_n"] or 0) / n >= max_top]
+    return df.drop(*drop)

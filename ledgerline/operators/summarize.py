@@ -92,3 +92,14 @@ def first_distinct(df: DataFrame, order: Sequence[str], key: str, k: int) -> Dat
         head.unpersist()
         m *= 4
     return head.dropDuplicates([key]).orderBy(*order).limit(k)
+
+
+def yearly_mean_of_means(df: DataFrame, ts: str, category: str, value: str) -> DataFrame:
+    """Per calendar year and category: the mean, over distinct timestamps, of the mean value
+    at each timestamp (a resampled time series of per-instant means).
+
+    Two partial aggregates: per (timestamp, category), then per (year, category).
+    """
+    per_instant = df.where(F.col(category).isNotNull()).groupBy(ts, category).agg(
+        F.avg(value).alias("__m"))
+    return per_instant.groupBy(F.year(ts).alias("year"), category).agg(F.avg("__m").alias("mean_of_means"))

@@ -22,6 +22,7 @@ from ledgerline.operators.summarize import (
     pivot_shares,
     top_groups,
     yearly_calendar,
+    yearly_mean_of_means,
 )
 from ledgerline.plans.ticket_prep import (
     AGENCY_CASE_SQL,
@@ -314,3 +315,26 @@ c AS (SELECT DISTINCT address, lat, lon FROM address_coords)
 SELECT t.ticket_id, t.compliance, a.address, c.lat, c.lon
 FROM t LEFT JOIN a ON t.ticket_id = a.ticket_id LEFT JOIN c ON a.address = c.address
 """
+
+
+def yearly_fine_by_agency(spark: SparkSession, base: str) -> DataFrame:
+    """Per year and agency category: the yearly mean of the mean fine at each issue timestamp.
+
+    Tickets issued at the same instant count once together, so busy batches of tickets do not
+    outweigh single ones.  Years are labelled by 31 December, as in the yearly totals.
+    """
+    df = _since(spark, base, ["agency_name", "fine_amount"]).select(
+        parse_timestamp("ticket_issued_date").alias("issued"),
+        agency_category("agency_name").alias("agency"), "fine_amount")
+    out = yearly_mean_of_means(df, "issued", "agency", "fine_amount")
+    return out.select(F.make_date(F.col("year"), F.lit(12), F.lit(31)).alias("year_end"), "agency",
+                      F.col("mean_of_means").alias("fine_mean"))
+
+
+YEARLY_FINE_BY_AGENCY_SQL = f"""
+WITH t AS (SELECT try_strptime(ticket_issued_date, '%Y-%m-%d %H:%M:%S') AS issued,
+                  {AGENCY_CASE_SQL} AS agency, fine_amount FROM ({_SCOPE_SQL})),
+m AS (SELECT issued, agency, avg(fine_amount) AS m FROM t WHERE agency IS NOT NULL GROUP BY issued, agency)
+SELECT make_date(CAST(year(issued) AS INTEGER), 12, 31) AS year_end, agency, avg(m) AS fine_mean
+FROM m GROUP BY year(issued), agency
+"""

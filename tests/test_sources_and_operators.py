@@ -121,3 +121,18 @@ def test_first_distinct_with_many_copies(spark):
     df = spark.createDataFrame(rows, "k long, t double")
     out = [r["k"] for r in first_distinct(df, ["t", "k"], "k", 5).collect()]
     assert out == [1, 2, 3, 4, 5]
+
+
+def test_yearly_mean_of_means(spark):
+    from ledgerline.operators.summarize import yearly_mean_of_means
+    t1, t2 = dt.datetime(2005, 3, 1, 10), dt.datetime(2005, 6, 1, 9)
+    df = spark.createDataFrame([(t1, "a", 10.0), (t1, "a", 30.0), (t2, "a", 50.0)],
+                               "ts timestamp_ntz, c string, v double")
+    assert yearly_mean_of_means(df, "ts", "c", "v").first()["mean_of_means"] == 35.0
+
+
+def test_drop_uninformative(spark):
+    from ledgerline.operators.profile import drop_uninformative
+    rows = [(i, None, "x", str(i % 3)) for i in range(100)]
+    df = spark.createDataFrame(rows, "id long, empty string, constant string, useful string")
+    assert drop_uninformative(df, keep=["id"]).columns == ["id", "useful"]

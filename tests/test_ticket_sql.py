@@ -31,6 +31,7 @@ CASES = [
     (summ.earliest_tickets, summ.EARLIEST_TICKETS_SQL, ["ticket_id"]),
     (summ.fine_histogram, summ.FINE_HISTOGRAM_SQL, ["bin"]),
     (summ.ticket_yearly_totals, summ.TICKET_YEARLY_TOTALS_SQL, ["year_end"]),
+    (summ.yearly_fine_by_agency, summ.YEARLY_FINE_BY_AGENCY_SQL, ["year_end", "agency"]),
     (summ.inspector_deviation_flags, summ.INSPECTOR_DEVIATION_FLAGS_SQL, ["inspector"]),
     (summ.inspector_class_shares, summ.INSPECTOR_CLASS_SHARES_SQL, ["inspector", "class"]),
     (summ.ticket_map_points, summ.TICKET_MAP_POINTS_SQL, ["ticket_id"]),
