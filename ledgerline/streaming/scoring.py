@@ -7,6 +7,10 @@ micro-batch gets the same 18 features and the model's probability, and is writte
 ``foreachBatch`` into a folder named by its batch id with ``overwrite``.  A batch replayed
 after a failure therefore replaces its own output instead of adding rows, and the
 checkpoint lets a stopped job resume where it left off.
+
+The de-duplication state holds every ticket_id seen, partitioned by key across the state
+store; for very large streams run the session with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so that state lives on disk, not heap.
 """
 
 from __future__ import annotations
