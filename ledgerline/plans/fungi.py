@@ -13,7 +13,7 @@ from ledgerline.models.classifiers import FEATURES, decision_tree
 from ledgerline.models.kernel import fit_kernel_classifier, fit_on_features, random_fourier_features
 from ledgerline.operators.features import long_one_hot, one_hot_columns, vocabulary
 from ledgerline.operators.sampling import exact_holdout, exact_sample, split_frames, stratified_folds
-from ledgerline.selection.crossval import diagnose_fit, fold_scores
+from ledgerline.selection.crossval import diagnose_fit, mean_score, fold_scores
 from ledgerline.sources.schemas import FUNGI_ATTRIBUTES
 from ledgerline.session import right_size
 from ledgerline.sources.tables import read_table
@@ -118,11 +118,8 @@ def _validation(sample: DataFrame, names: list[str], seed: int) -> DataFrame:
         for f in frames:
             f.unpersist()
         folded.unpersist()
-    rows = []
-    for i, g in enumerate(GAMMAS):
-        tr = [s["score"] for s in scores if s["setting"] == i and s["split"] == "train"]
-        va = [s["score"] for s in scores if s["setting"] == i and s["split"] == "validation"]
-        rows.append((float(g), sum(tr) / len(tr), sum(va) / len(va)))
+    rows = [(float(g), mean_score(scores, i, "train"), mean_score(scores, i, "validation"))
+            for i, g in enumerate(GAMMAS)]
     return spark.createDataFrame(rows, "gamma double, train_score double, validation_score double")
 
 
