@@ -53,3 +53,30 @@ def test_job_matches_sql(spark, request, which, job, sql, key):
     if job is prep.ticket_raw_frame:
         got = got.drop("ticket_issued_date", "hearing_date")
     assert_same_rows(got, expected, key)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_quantiles_within_rank_error(spark, request, which):
+    from ledgerline.plans import ticket_profile
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    for r in ticket_profile.fine_quantiles_approx(spark, base).collect():
+        col, p, v = r["column"], r["p"], r["value"]
+        vals = sorted(x[0] for x in con.execute(
+            f"SELECT {col} FROM (SELECT DISTINCT * FROM tickets_train) WHERE {col} IS NOT NULL").fetchall())
+        n = len(vals)
+        # 1-based ranks holding the value; the answer must be a stored value near rank p * n.
+        ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+        assert ranks, (col, p, v)
+        slack = max(0.001 * n, 1.0)
+        assert min(abs(k - p * n) for k in ranks) <= slack + 1, (col, p, v)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_distinct_within_five_percent(spark, request, which):
+    from ledgerline.plans import ticket_profile
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    for r in ticket_profile.distinct_names_approx(spark, base).collect():
+        exact = con.execute(f'SELECT count(DISTINCT {r["column"]}) FROM {r["table"]}').fetchone()[0]
+        assert abs(r["approx_distinct"] - exact) <= 0.05 * exact
