@@ -322,9 +322,9 @@ def ticket_raw_load(spark: SparkSession, base: str, target: str | None = None) -
     """Read both ticket tables with declared schemas, report unparseable dates, drop repeated
     records, and write the typed training and scoring tables.
 
-    The tables are written with ``overwrite`` into ``target`` (a new folder under the output
-    root when not given), so a rerun after a stop replaces a partial write instead of adding
-    rows.  Returns the written rows, both tables tagged by ``source``.
+    The tables are written in one pass with ``overwrite`` into ``target`` (a new folder under
+    the output root when not given), partitioned by ``source``, so a rerun after a stop
+    replaces a partial write instead of adding rows.  Returns the written rows.
     """
     import logging
 
@@ -336,11 +336,9 @@ def ticket_raw_load(spark: SparkSession, base: str, target: str | None = None) -
                     F.count_if(parse_failed("hearing_date")).alias("hearing")).first()
     logging.getLogger(__name__).info("unparseable dates: issue %d, hearing %d", bad["issued"], bad["hearing"])
     target = target or new_run_path(spark, "tickets_typed")
-    typed = frame.drop("ticket_issued_date", "hearing_date")
-    for source in ("train", "score"):
-        (typed.where(F.col("source") == source).drop("source")
-         .write.mode("overwrite").parquet(f"{target}/{source}"))
-    return (spark.read.parquet(f"{target}/train").withColumn("source", F.lit("train"))
-            .unionByName(spark.read.parquet(f"{target}/score").withColumn("source", F.lit("score")))
-            .select("source", KEY, "issued", "hearing", "agency_name", "inspector_name", "city",
-                    "disposition", "violation_code", "fine_amount", "judgment_amount", LABEL))
+    # One pass writes both tables: source=train/ and source=score/ under the target folder.
+    (frame.drop("ticket_issued_date", "hearing_date")
+     .write.mode("overwrite").partitionBy("source").parquet(target))
+    return spark.read.parquet(target).select(
+        "source", KEY, "issued", "hearing", "agency_name", "inspector_name", "city",
+        "disposition", "violation_code", "fine_amount", "judgment_amount", LABEL)

@@ -80,3 +80,13 @@ def test_approximate_distinct_within_five_percent(spark, request, which):
     for r in ticket_profile.distinct_names_approx(spark, base).collect():
         exact = con.execute(f'SELECT count(DISTINCT {r["column"]}) FROM {r["table"]}').fetchone()[0]
         assert abs(r["approx_distinct"] - exact) <= 0.05 * exact
+
+
+def test_raw_load_rerun_does_not_duplicate(spark, odd):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="typed-test-") + "/typed"
+    first = prep.ticket_raw_load(spark, odd, target).count()
+    again = prep.ticket_raw_load(spark, odd, target)
+    expected = duck(odd).execute(prep.TICKET_RAW_LOAD_SQL).df()
+    assert first == again.count() == len(expected)
+    assert again.groupBy("source", "ticket_id").count().where("count > 1").count() == 0
