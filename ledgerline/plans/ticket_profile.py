@@ -40,6 +40,38 @@ def ticket_null_profile(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(null_profile(read_table(spark, base, SCORE), SCORE)))
 
 
+def _null_profile_sql() -> str:
+    from ledgerline.sources.schemas import TICKETS_SCORE, TICKETS_TRAIN
+    parts = []
+    for table, schema in ((TRAIN, TICKETS_TRAIN), (SCORE, TICKETS_SCORE)):
+        for f in schema.fields:
+            cond = f"{f.name} IS NULL"
+            if f.dataType.simpleString() == "double":
+                cond += f" OR isnan({f.name})"
+            parts.append(f"""SELECT '{table}' AS "table", '{f.name}' AS "column",
+  count(*) FILTER (WHERE {cond}) AS missing,
+  (count(*) FILTER (WHERE {cond})) / count(*) AS fraction FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TICKET_NULL_PROFILE_SQL = _null_profile_sql()
+
+
+def _table_info_sql() -> str:
+    from ledgerline.sources.schemas import TICKETS_SCORE, TICKETS_TRAIN
+    parts = []
+    for table, schema in ((TRAIN, TICKETS_TRAIN), (SCORE, TICKETS_SCORE)):
+        for i, f in enumerate(schema.fields):
+            parts.append(f"""SELECT '{table}' AS "table", '{f.name}' AS "column",
+  CAST({i + 1} AS INTEGER) AS position, '{f.dataType.simpleString()}' AS type,
+  count({f.name}) AS non_null, count(*) AS "rows", CAST({len(schema.fields)} AS INTEGER) AS "columns"
+FROM {table}""")
+    return "\nUNION ALL\n".join(parts)
+
+
+TICKET_TABLE_INFO_SQL = _table_info_sql()
+
+
 def amount_describe(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of each money column."""
     return describe(train_tickets(spark, base, MONEY_COLUMNS), MONEY_COLUMNS)

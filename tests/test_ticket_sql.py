@@ -36,6 +36,8 @@ CASES = [
     (summ.inspector_class_shares, summ.INSPECTOR_CLASS_SHARES_SQL, ["inspector", "class"]),
     (summ.ticket_map_points, summ.TICKET_MAP_POINTS_SQL, ["ticket_id"]),
     (prof.amount_describe, prof.AMOUNT_DESCRIBE_SQL, ["column"]),
+    (prof.ticket_null_profile, prof.TICKET_NULL_PROFILE_SQL, ["table", "column"]),
+    (prof.ticket_table_info, prof.TICKET_TABLE_INFO_SQL, ["table", "column"]),
     (prof.issue_date_range, prof.ISSUE_DATE_RANGE_SQL, ["table", "column"]),
     (prof.ticket_value_counts, prof.TICKET_VALUE_COUNTS_SQL, ["table", "column", "value"]),
     (prof.inspector_distinct_count, prof.INSPECTOR_DISTINCT_COUNT_SQL, ["table"]),
@@ -90,3 +92,10 @@ def test_raw_load_rerun_does_not_duplicate(spark, odd):
     expected = duck(odd).execute(prep.TICKET_RAW_LOAD_SQL).df()
     assert first == again.count() == len(expected)
     assert again.groupBy("source", "ticket_id").count().where("count > 1").count() == 0
+
+
+def test_leaky_columns(spark, sf001):
+    from ledgerline.plans import ticket_profile
+    got = {r[0] for r in ticket_profile.leaky_columns(spark, sf001).collect()}
+    assert got == {"payment_amount", "balance_due", "payment_date", "payment_status",
+                   "collection_status", "compliance_detail"}
