@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import block_dedup, packing, secret_ledger, token_counts
+from ledgerline.llm import (block_dedup, decontamination, line_templates, near_duplicates, packing, quality,
+                            secret_ledger, token_counts)
 from ledgerline.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -26,6 +27,37 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold benchmark items, with the words of each item found in place."""
+    return decontamination.benchmark_overlaps(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def _held_out(doc_id: Column) -> Column:
+    """One fold of three is kept for measuring the classifier."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Probability that each document is good, learnt from two of three folds."""
+    docs = _table(spark, base, "documents")
+    model = quality.fit_quality(docs, _table(spark, base, "labels"), lambda i: ~_held_out(i))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_classes(spark: SparkSession, base: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.near_duplicate_classes(_table(spark, base, "documents"))
+
+
+def documents_without_templates(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without its boilerplate lines: digest and length of what is left."""
+    docs = _table(spark, base, "documents").select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
+    return line_templates.drop_recurring_lines(docs).select(
+        "doc_id", "n_bytes", F.octet_length("text").alias("n_bytes_kept"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets in every document: counts by kind and all spans.  Starts a ledger of its own."""
     ledger = f"{checkpoint_root(spark)}/secret-ledger-{uuid.uuid4().hex[:12]}"

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
@@ -116,6 +117,14 @@ def whole_windows(row: np.ndarray, size: int) -> np.ndarray:
     return row[:count] == row[size - 1:size - 1 + count]
 
 
+def row_slices(texts: pa.Array, most_bytes: int = 2 << 20) -> list[tuple[int, int]]:
+    """(first row, number of rows) of runs with about ``most_bytes`` of text, to bound memory."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    groups = np.cumsum(sizes) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
     """Mask of the entries inside any window of ``size`` that begins at one of ``starts``."""
     edge = np.zeros(length + 1, dtype=np.int64)
