@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (block_dedup, decontamination, line_templates, near_duplicates, packing, quality,
-                            secret_ledger, token_counts)
+from ledgerline.llm import (block_dedup, decontamination, line_templates, near_duplicates, neighbour_graph,
+                            packing, quality, secret_ledger, suffix_repeats, token_counts)
 from ledgerline.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -32,6 +32,11 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     return decontamination.benchmark_overlaps(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
 
 
+def document_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches of documents that repeat 40 words or more found elsewhere."""
+    return suffix_repeats.repeated_passages(_table(spark, base, "documents"))
+
+
 def _held_out(doc_id: Column) -> Column:
     """One fold of three is kept for measuring the classifier."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
@@ -46,6 +51,11 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by inner product."""
+    return neighbour_graph.nearest_neighbours(_table(spark, base, "embeddings"), lambda i: i % 20 == 0)
+
+
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(_table(spark, base, "documents"))
