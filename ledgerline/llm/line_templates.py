@@ -20,9 +20,10 @@ _DEEPER = (3, 8, 20)       # leading tokens by which crowded leaves are split fu
 _LEAF_LINES = 2_000        # distinct lines of a leaf that one call compares
 
 
-def _tokens(line: Column) -> Column:
-    """Tokens of a line, those with a digit as ``<*>``."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"\S*\d\S*", "<*>"), r"\s+", " ")), " ")
+def _masked(line: Column) -> Column:
+    """The line with single blanks between its tokens, those with a digit as ``<*>``."""
+    plain = F.trim(F.regexp_replace(line, r"[\t\r\f\x0B]\s*+|\s{2,}+", " "))
+    return F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")
 
 
 def _templates(table: pa.Table, agreement: float) -> pa.Table:
@@ -50,30 +51,29 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
     de-duplication to judge.  Lines of fewer than ``least_tokens`` tokens always stay.  Rows that
     share an id count as one document; rows without an id, and null texts, stay as they are.
     """
-    texts = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"),
-                        F.posexplode(F.split(text_col, "\n")).alias("place", "raw")).where("doc is not null")
-    lines = (texts.withColumn("tokens", _tokens(F.col("raw"))).where(F.size("tokens") >= least_tokens)
-             .select("doc", "text_key", "place", F.array_join("tokens", " ").alias("line"), "tokens"))
+    masked = F.transform(F.split(text_col, "\n"), _masked)
+    lines = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key"), F.posexplode(masked).alias("place", "line"))
+    blanks = F.length("line") - F.length(F.replace(F.col("line"), F.lit(" "), F.lit("")))
 
     def leaf(depth: int) -> Column:
-        return F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
+        return F.xxhash64(blanks, F.substring_index("line", " ", depth))
 
     # Only leaves that enough lines reach can hold a recurring template.
-    placed = lines.withColumn("leaf", leaf(LEADING_TOKENS))
+    placed = lines.where(blanks >= least_tokens - 1).withColumn("leaf", leaf(LEADING_TOKENS))
     busy = placed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("leaf")
     candidates = written(placed.join(busy, "leaf", "left_semi")
                          .select("doc", "text_key", "place", "line", F.xxhash64("line").alias("line_key")), "lines")
 
     # Leaves with very many different lines are split by more leading tokens, at last by all.
-    distinct = candidates.select("line").distinct().withColumn("tokens", F.split("line", " "))
-    distinct = distinct.withColumn("leaf", F.xxhash64("line"))
+    distinct = candidates.select("line").distinct().withColumn("leaf", F.xxhash64("line"))
     for depth in reversed(_DEEPER):
         reached = distinct.withColumn("upper", leaf(depth))
         small = (reached.groupBy("upper").agg(F.count("*").alias("n")).where(F.col("n") <= _LEAF_LINES)
                  .select("upper", F.lit(True).alias("fits")))
         distinct = (reached.join(small, "upper", "left")
                     .withColumn("leaf", F.when(F.col("fits"), F.col("upper")).otherwise(F.col("leaf")))
-                    .select("line", "tokens", "leaf"))
+                    .select("line", "leaf"))
     templates = (distinct.select("leaf", "line").groupBy("leaf")
                  .applyInArrow(lambda t: _templates(t, agreement), "line string, template string")
                  .select(F.xxhash64("line").alias("line_key"), F.xxhash64("template").alias("template")))
@@ -90,6 +90,6 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains(F.col("_places"), i)), "\n")
     marked = (docs.withColumns({"_doc": F.col(id_col), "_key": F.xxhash64(text_col)})
               .join(gone.toDF("_doc", "_key", "_places"), ["_doc", "_key"], "left"))
-    new_text = F.when(F.size("_places") <= most_lost * worded, kept).otherwise(F.col(text_col))
+    new_text = F.when(F.col("_places").isNotNull() & (F.size("_places") <= most_lost * worded), kept).otherwise(F.col(text_col))
     return marked.withColumn("_new", new_text).select(
         *(F.col("_new").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
