@@ -91,8 +91,8 @@ def _totals(counts: DataFrame) -> DataFrame:
 def roc_curve(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     """False and true positive rates at every distinct score, plus the (0, 0) start row.
 
-    Collinear points are kept; tied scores form one point.  Rates are NULL when their
-    denominator is 0.
+    Collinear points are kept; tied scores form one point.  Rates past the start row are NULL when
+    their denominator is 0.
     """
     counts = score_counts(df, label, score, positive)
     cum = _cumulative(counts)
@@ -102,9 +102,10 @@ def roc_curve(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     start = totals.select(F.lit(None).cast("double").alias("threshold"),
                           F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
     curve = points.unionByName(start).crossJoin(totals)
+    is_start = F.col("threshold").isNull()
     return curve.select("threshold", "fp", "tp",
-                        _ratio(F.col("fp"), F.col("N")).alias("fpr"),
-                        _ratio(F.col("tp"), F.col("P")).alias("tpr"))
+                        F.when(is_start, 0.0).otherwise(_ratio(F.col("fp"), F.col("N"))).alias("fpr"),
+                        F.when(is_start, 0.0).otherwise(_ratio(F.col("tp"), F.col("P"))).alias("tpr"))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:

@@ -25,12 +25,10 @@ from ledgerline.sources.schemas import TICKETS_SCORE
 
 def score_stream(spark: SparkSession, fit: ComplianceFit, source: str, output: str,
                  checkpoint: str, max_files_per_trigger: int | None = None,
-                 available_now: bool = True, file_glob: str | None = None):
-    """Start the scoring stream from the Parquet files in folder ``source`` (optionally only
-    names matching ``file_glob``) into ``output``; returns the StreamingQuery."""
+                 available_now: bool = True):
+    """Start the scoring stream from the Parquet files that ``source`` names (a folder, or a
+    pattern of files and folders) into ``output``; returns the StreamingQuery."""
     reader = spark.readStream.schema(TICKETS_SCORE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arrivals = reader.parquet(source).select(KEY, *RAW_COLUMNS).dropDuplicates([KEY])
@@ -55,8 +53,8 @@ def compliance_stream_scoring(spark: SparkSession, base: str, seed: int = 0) ->
     run = new_run_path(spark, "compliance_stream")
     save_fit(spark, fit, f"{run}/model")
     fit = load_fit(spark, f"{run}/model")
-    query = score_stream(spark, fit, base, f"{run}/scores",
-                         f"{checkpoint_root(spark)}/streams/{run.rsplit('/', 1)[-1]}",
-                         file_glob=f"{SCORE}.parquet")
+    # A stream source can't be a single file, but a pattern can match one, or a folder of files.
+    query = score_stream(spark, fit, f"{base}/{SCORE}.parque[t]", f"{run}/scores",
+                         f"{checkpoint_root(spark)}/streams/{run.rsplit('/', 1)[-1]}")
     query.awaitTermination()
     return read_scores(spark, f"{run}/scores")

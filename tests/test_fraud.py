@@ -77,3 +77,10 @@ def test_recall_grid_shape(spark, tiny):
     assert len(out) == 10
     assert sum(r["best"] for r in out) == 1
     assert all(0.0 <= r["mean_recall"] <= 1.0 for r in out)
+
+
+def test_curve_starts_at_zero_when_a_class_is_absent(spark):
+    from ledgerline.metrics.binary import roc_curve
+    df = spark.createDataFrame([(0, 0.1), (0, 0.7)], "label int, score double")
+    start = roc_curve(df, "label", "score").where("threshold is null").first()
+    assert (start["fpr"], start["tpr"]) == (0.0, 0.0)

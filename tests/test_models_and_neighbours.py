@@ -92,23 +92,19 @@ def _lasso_objective(x, y, w0, w, alpha):
     return (r @ r) / (2 * len(y)) + alpha * np.abs(w).sum()
 
 
-def test_lasso_objective_is_minimal(spark, sf001):
-    """The reported objective is that of the returned fit, and small perturbations of any
-    weight do not lower it by more than the iterative solver's precision (1e-6 relative)."""
+def test_lasso_reaches_the_minimum(spark, sf001, tiny):
+    """Objective and R2 of the exact minimiser, found with 70-digit arithmetic; rows in any order."""
+    for base, objective, r2 in ((tiny, 0.00905862, 0.983548), (sf001, 0.01269439, 0.976616)):
+        row = curves.curve_lasso_fit(spark, base).first()
+        assert row["objective"] == pytest.approx(objective, rel=1e-6)
+        assert row["r2"] == pytest.approx(r2, rel=1e-6)
     from ledgerline.models.regression import fit_lasso
-    pts = curves.points(spark, sf001)
-    fit = fit_lasso(pts, 12, 0.01)
+    pts = curves.points(spark, tiny)
     pdf = pts.toPandas()
     x, y = pdf["x"].to_numpy(), pdf["y"].to_numpy()
-    w = np.array(fit.weights)
-    best = _lasso_objective(x, y, fit.intercept, w, 0.01)
-    row = curves.curve_lasso_fit(spark, sf001).first()
-    assert row["objective"] == pytest.approx(best, rel=1e-9)
-    for j in range(12):
-        for step in (1e-9, -1e-9):
-            w2 = w.copy()
-            w2[j] += step * max(1.0, abs(w[j]))
-            assert _lasso_objective(x, y, fit.intercept, w2, 0.01) >= best * (1 - 1e-6)
+    for frame in (pts, pts.orderBy("y"), pts.repartition(5)):
+        fit = fit_lasso(frame, 12, 0.01)
+        assert _lasso_objective(x, y, fit.intercept, np.array(fit.weights), 0.01) == pytest.approx(0.00905862, rel=1e-6)
 
 
 def test_degree_sweep_laws(spark, sf001):

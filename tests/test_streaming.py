@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from ledgerline.plans import compliance
-from ledgerline.streaming.scoring import read_scores, score_stream
+from ledgerline.streaming.scoring import compliance_stream_scoring, read_scores, score_stream
 
 
 def test_stream_matches_batch_and_survives_restart(spark, sf001):
@@ -36,3 +36,12 @@ def test_stream_matches_batch_and_survives_restart(spark, sf001):
     assert len(joined) == ids
     for r in joined:
         assert r["compliance"] == pytest.approx(r["b"], rel=1e-9)
+
+
+def test_every_ticket_is_scored_from_a_file_or_a_folder(spark, tiny):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    for table in ("tickets_train", "tickets_score", "ticket_addresses", "address_coords"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    ids = spark.read.parquet(f"{tiny}/tickets_score.parquet").select("ticket_id").distinct().count()
+    for base in (tiny, scratch):
+        assert compliance_stream_scoring(spark, base).select("ticket_id").distinct().count() == ids
