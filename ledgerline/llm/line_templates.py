@@ -21,9 +21,8 @@ _LEAF_LINES = 2_000        # distinct lines of a leaf that one call compares
 
 
 def _masked(line: Column) -> Column:
-    """The line with single blanks between its tokens, those with a digit as ``<*>``."""
-    plain = F.trim(F.regexp_replace(line, r"[\t\r\f\x0B]\s*+|\s{2,}+", " "))
-    return F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")
+    """The line with its blank-separated tokens that hold a digit as ``<*>``."""
+    return F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")
 
 
 def _templates(table: pa.Table, agreement: float) -> pa.Table:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class _Encoder:
         return b"".join([self.known[w] for w in pieces])
 
 
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder a worker process, kept between tasks with the words that it knows."""
+    return _Encoder(definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents as token ids with ``end_id`` behind them, cut where longer than ``capacity``.
@@ -77,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        encoder = _encoder(definition)
         for batch in batches:
             row, piece, ids = [], [], []
             for i, text in enumerate(batch["text"]):
