@@ -38,15 +38,37 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.stop, self.stop_id = next(((t.content, i) for i, t in
                                         self.tokenizer.get_added_tokens_decoder().items() if t.special), ("", -1))
+        vocabulary = self.tokenizer.get_vocab()
+        self.is_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     def _learn(self, new: list[str]) -> None:
-        # Words in one text, a special token between them: tokens never reach across it.
-        joined = [w for w in new if self.stop and "<" not in w]
-        for word in set(new).difference(joined):
+        # Plain words can be told apart by their end-of-word tokens: one for the letters, one for
+        # marks behind them.
+        plain, other, ends = [], [], []
+        for word in new:
+            letters = word.rstrip(".,;:!?")
+            if letters.lower().isalpha():
+                plain.append(word)
+                ends.append(1 + (letters != word))
+            else:
+                other.append(word)
+        ids = self._ids(" ".join(plain))
+        at = np.flatnonzero(self.is_end[ids])
+        if len(at) == sum(ends):
+            data = ids.tobytes()
+            cuts = [0, *(4 * (at[np.cumsum(ends, dtype=np.int64) - 1] + 1)).tolist()]
+            self.known.update((word, data[a:b]) for word, a, b in zip(plain, cuts, cuts[1:]))
+        else:
+            other = new
+
+        # All others go with a special token between them: tokens never reach across it.
+        joined = [w for w in other if self.stop and "<" not in w]
+        for word in set(other).difference(joined):
             self.known[word] = self._ids(word).tobytes()
         ids = self._ids(self.stop.join(joined))
         cuts = [-1, *np.flatnonzero(ids == self.stop_id).tolist(), len(ids)]
