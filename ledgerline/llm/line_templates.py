@@ -22,7 +22,9 @@ _LEAF_LINES = 2_000        # distinct lines of a leaf that one call compares
 
 def _masked(line: Column) -> Column:
     """The line with its blank-separated tokens that hold a digit as ``<*>``."""
-    return F.regexp_replace(F.trim(line), r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")
+    plain = F.trim(line)
+    # Most lines hold no digit, and looking for one is much cheaper than the full pattern.
+    return F.when(plain.rlike(r"\d"), F.regexp_replace(plain, r"(?<!\S)[^\s\d]*+\d\S*+", "<*>")).otherwise(plain)
 
 
 def _templates(table: pa.Table, agreement: float) -> pa.Table:
