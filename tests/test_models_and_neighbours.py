@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,11 +34,12 @@ def test_job_matches_sql(spark, request, which, job, sql, key):
     assert_same_rows(job(spark, base), duck(base).execute(sql).df(), key, rel=1e-7, abs_tol=1e-7)
 
 
-def test_exact_neighbours_across_many_buckets(spark, sf001, monkeypatch):
-    """With tiny projection buckets the band join still finds the exact neighbours."""
+def test_exact_neighbours_across_many_groups(spark, sf001, monkeypatch):
+    """With small groups and blocks, queries that visit many groups still find the exact neighbours."""
     from ledgerline.operators import neighbors
     expected = duck(sf001).execute(tumour.TUMOUR_NEAREST_NEIGHBORS_SQL).df()
-    monkeypatch.setattr(neighbors, "BUCKET_ROWS", 7)
+    monkeypatch.setattr(neighbors, "GROUP_ROWS", 7)
+    monkeypatch.setattr(neighbors, "BLOCK_QUERIES", 5)
     assert_same_rows(tumour.tumour_nearest_neighbors(spark, sf001), expected, ["sample_id", "rank"],
                      rel=1e-7, abs_tol=1e-7)
 
@@ -51,6 +53,37 @@ def test_approximate_neighbours_recall(spark, sf001):
     assert len(exact & got) / len(exact) >= 0.9
 
 
+def test_neighbours_of_repeated_and_incomplete_vectors(spark):
+    """Equal vectors rank by id; a vector that lacks an element takes no part; no references, no rows."""
+    from ledgerline.operators.neighbors import nearest_neighbors
+    rows = [(i, [1.0, 2.0]) for i in range(500)] + [(500, [1.0, 5.0]), (501, [1.0, None]), (502, None)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>")
+    got = {}
+    for r in nearest_neighbors(df, df, 2).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((r["neighbour_id"], r["distance"]))
+    assert len(got) == 501
+    assert got[0] == [(1, 0.0), (2, 0.0)] and got[1] == [(0, 0.0), (2, 0.0)] and got[499] == [(0, 0.0), (1, 0.0)]
+    assert got[500] == [(0, 3.0), (1, 3.0)]
+    assert nearest_neighbors(df, df.limit(0), 2).count() == 0
+
+
+def test_approximate_recall_on_a_large_table(spark, sf001):
+    """100,000 points scattered around real samples: recall holds where groups are a small part of all."""
+    from ledgerline.operators.neighbors import approximate_neighbors
+    real = np.array([r["vec"] for r in tumour.samples(spark, sf001).collect()])
+    rng = np.random.default_rng(5)
+    cloud = real[rng.integers(len(real), size=100_000)] + rng.normal(size=(100_000, real.shape[1])) * real.std(0) * 0.2
+    df = spark.createDataFrame(pa.table({"id": np.arange(len(cloud)), "vec": list(cloud)})).repartition(8)
+    asked = df.where("id % 1000 = 0")
+    found = {(r["query_id"], r["neighbour_id"]) for r in approximate_neighbors(asked, df, 5).collect()}
+    true = set()
+    for i in range(0, len(cloud), 1000):
+        d = ((cloud - cloud[i]) ** 2).sum(axis=1)
+        d[i] = np.inf
+        true |= {(i, int(j)) for j in np.argpartition(d, 5)[:5]}
+    assert len(found & true) / len(true) >= 0.9
+
+
 def test_knn_study_laws(spark, sf001):
     rows = {r["split"]: r for r in tumour.tumour_knn_study(spark, sf001).collect()}
     n = spark.read.parquet(sf001 + "/tumour_samples.parquet").count()
