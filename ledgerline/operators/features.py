@@ -9,60 +9,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import join_lookup
 
-
-def long_one_hot(df: DataFrame, id_col: str, cols: Sequence[str], sep: str = "_",
-                 max_vocabulary: int = 100_000) -> DataFrame:
+def long_one_hot(df: DataFrame, id_col: str, cols: Sequence[str], sep: str = "_") -> DataFrame:
     """Long-form one-hot: one row per (id, feature) over the vocabulary of observed
     (column, value) pairs, feature = column + sep + value, indicator 1 or 0.
 
-    The vocabulary is found with one distinct over the unpivoted table and broadcast after
-    its size is checked against ``max_vocabulary``; each row's (attribute, value) pairs then
-    meet the vocabulary of their attribute in a broadcast join, so the rows never shuffle.
-    A NULL value gives zeros for that attribute.
+    The vocabulary is one distinct over the unpivoted table; each row's (attribute, value) pairs
+    then meet the vocabulary of their attribute.  A NULL value gives zeros for that attribute.
     """
     pairs = df.select(id_col, F.explode(F.array(*[
         F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("kv")).select(id_col, "kv.attribute", "kv.value")
     vocab = (pairs.where(F.col("value").isNotNull())
              .select("attribute", F.col("value").alias("term")).distinct())
-    size = vocab.count()
-    if size > max_vocabulary:
-        raise ValueError(f"vocabulary of {size} features exceeds {max_vocabulary}")
-    return (pairs.join(F.broadcast(vocab), "attribute")
+    return (pairs.join(vocab, "attribute")
             .select(id_col, F.concat(F.col("attribute"), F.lit(sep), F.col("term")).alias("feature"),
                     F.coalesce((F.col("value") == F.col("term")).cast("int"), F.lit(0)).alias("indicator")))
 
 
-def vocabulary(df: DataFrame, cols: Sequence[str], sep: str = "_",
-               max_vocabulary: int = 100_000) -> list[str]:
-    """Sorted feature names attribute + sep + value of the observed non-null pairs.
+def one_hot_vector(df: DataFrame, cols: Sequence[str], output: str,
+                   sep: str = "_") -> tuple[DataFrame, list[str]]:
+    """Add ``output``, a sparse vector with one place for each observed (column, value) pair.
 
-    The list reaches the driver, so its size is checked first.
+    Also returns the name of each place, column + sep + value.  Values that differ by case only
+    stay apart.  A NULL value gives zeros for that column.
     """
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in cols
-    ])).alias("kv")).select("kv.attribute", "kv.value").where(F.col("value").isNotNull()).distinct()
-    if pairs.count() > max_vocabulary:
-        raise ValueError("vocabulary too large to hold as columns")
-    return sorted(f"{r['attribute']}{sep}{r['value']}" for r in pairs.collect())
-
-
-def one_hot_columns(df: DataFrame, cols: Sequence[str], features: Sequence[str],
-                    sep: str = "_") -> DataFrame:
-    """Wide one-hot: one int column per vocabulary feature (built as plain projections)."""
-    exprs = []
-    for feat in features:
-        for c in sorted(cols, key=len, reverse=True):
-            if feat.startswith(c + sep):
-                value = feat[len(c) + len(sep):]
-                exprs.append(F.col(c).eqNullSafe(F.lit(value)).cast("int").alias(feat))
-                break
-    return df.select(*[c for c in df.columns if c not in cols], *exprs)
+    codes, hots = [f"__code_{c}" for c in cols], [f"__hot_{c}" for c in cols]
+    # "keep" gives NULL a place of its own behind the others, which the encoder then drops.
+    indexer = StringIndexer(inputCols=list(cols), outputCols=codes, stringOrderType="alphabetAsc",
+                            handleInvalid="keep").fit(df)
+    coded = indexer.transform(df)
+    encoded = OneHotEncoder(inputCols=codes, outputCols=hots).fit(coded).transform(coded)
+    names = [f"{c}{sep}{value}" for c, values in zip(cols, indexer.labelsArray) for value in values]
+    return VectorAssembler(inputCols=hots, outputCol=output).transform(encoded).drop(*codes, *hots), names
 
 
 def shared_values(a: DataFrame, b: DataFrame, col: str) -> DataFrame:
@@ -73,12 +56,13 @@ def shared_values(a: DataFrame, b: DataFrame, col: str) -> DataFrame:
 
 def fit_deviation_flags(df: DataFrame, key: str | Column, label: str | Column,
                         classes: Sequence[int], low: float = 0.7, high: float = 1.3,
-                        prefix: str = "flag_", key_name: str = "key") -> DataFrame:
+                        prefix: str = "flag_", key_name: str = "key", count_name: str | None = None) -> DataFrame:
     """Per key and class: 1 when the key has rows of that class and its class share is at
     least ``high`` or at most ``low`` times the overall share, else 0.
 
     Returns one row per key (a small table: the state to apply to new rows).  Counting is a
-    partial aggregate, so a key holding a third of the rows is combined map-side.
+    partial aggregate, so a key holding a third of the rows is combined map-side.  With
+    ``count_name`` the rows of each key are given too.
     """
     k = F.col(key) if isinstance(key, str) else key
     lab = F.col(label) if isinstance(label, str) else label
@@ -86,28 +70,29 @@ def fit_deviation_flags(df: DataFrame, key: str | Column, label: str | Column,
                .agg(*[F.count_if(F.col("__label") == F.lit(c)).alias(f"__n{c}") for c in classes]))
     total = sum((F.col(f"__n{c}") for c in classes[1:]), F.col(f"__n{classes[0]}"))
     counted = counted.withColumn("__n", total)
-    every = Window.partitionBy()
-    # The window spans the per-key table, one row per key.
+    sums = counted.agg(F.sum("__n").alias("__all"), *[F.sum(f"__n{c}").alias(f"__all{c}") for c in classes])
+    counted = counted.crossJoin(F.broadcast(sums))   # one row
     flags = []
     for c in classes:
         share = F.col(f"__n{c}") / F.col("__n")
-        overall = F.sum(f"__n{c}").over(every) / F.sum("__n").over(every)
+        overall = F.col(f"__all{c}") / F.col("__all")
         flags.append(F.when((F.col(f"__n{c}") > 0) & ((share >= F.lit(high) * overall)
                                                       | (share <= F.lit(low) * overall)), 1)
                      .otherwise(0).alias(f"{prefix}{c}"))
-    return counted.select(key_name, *flags)
+    counts = [F.col("__n").alias(count_name)] if count_name else []
+    return counted.select(key_name, *counts, *flags)
 
 
 def apply_flags(df: DataFrame, flags: DataFrame, key: str | Column, key_name: str,
-                flag_cols: Sequence[str], max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                flag_cols: Sequence[str]) -> DataFrame:
     """Attach learned per-key flags to rows; keys unseen when fitting get 0.
 
-    The flag table has one row per key; it is broadcast after a size check, otherwise the
-    join shuffles with adaptive skew splitting (one key may hold a third of the rows).
+    The flag table has one row per key.  Spark broadcasts it when its bytes allow that, and splits
+    skewed partitions otherwise (one key may hold a third of the rows).
     """
     k = F.col(key) if isinstance(key, str) else key
     keyed = df.withColumn(key_name, k)
-    joined = join_lookup(keyed, flags, key_name, "left", max_broadcast_rows)
+    joined = keyed.join(flags, key_name, "left")
     return joined.fillna(0, subset=list(flag_cols)).drop(key_name)
 
 

@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
 _KEY = "__order_key"
-MAX_BUCKETS = 20_000
 
 
 def _bucket_count(n: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    return max(1, math.ceil(n / max(1, rows_per_bucket)))
 
 
 def with_range_buckets(df: DataFrame, key: str | Column, n_buckets: int,
@@ -77,7 +76,7 @@ def running_totals(df: DataFrame, order: str, values: dict[str, Column], *,
             *[F.sum(f"__v_{name}").alias(f"__t_{name}") for name in values])
         before = (Window.partitionBy(*by).orderBy(_BUCKET)
                   .rowsBetween(Window.unboundedPreceding, -1))
-        # At most MAX_BUCKETS rows per group: a bounded table, safe to broadcast.
+        # One row per group and bucket, a millionth of the table.
         offsets = totals.select(*by, _BUCKET, *[
             F.coalesce(F.sum(f"__t_{name}").over(before), F.lit(0)).alias(f"__o_{name}")
             for name in values])

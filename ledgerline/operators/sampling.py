@@ -31,7 +31,7 @@ def kth_smallest(df: DataFrame, order: str, tiebreak: str, k: int, n: int) -> tu
     if k < 1 or n < 1:
         return None
     k = min(k, n)
-    buckets = max(1, min(20_000, math.ceil(n / BOUNDARY_ROWS)))
+    buckets = max(1, math.ceil(n / BOUNDARY_ROWS))
     staged = with_range_buckets(df.select(order, tiebreak), order, buckets)
     before = 0
     target = None

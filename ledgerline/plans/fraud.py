@@ -22,8 +22,10 @@ from ledgerline.metrics.binary import (
     roc_curve,
 )
 from ledgerline.models.classifiers import fit_logistic_pipeline, majority_class, positive_probability
+from ledgerline.models.kernel import fit_kernel_classifier
 from ledgerline.operators.sampling import exact_holdout, split_frames
 from ledgerline.selection.crossval import grid_search
+from ledgerline.session import new_run_path, write_reports
 from ledgerline.sources.schemas import CARD_FEATURES
 from ledgerline.sources.tables import read_table
 
@@ -203,11 +205,28 @@ def fraud_split(spark: SparkSession, base: str, seed: int = 0) -> tuple[DataFram
     return split_frames(exact_holdout(df, KEY, 0.25, seed))
 
 
-def fraud_detection_study(spark: SparkSession, base: str, seed: int = 0, C: float = 1.0) -> DataFrame:
-    """Logistic fraud model (L2, C = 1) on 75% of payments; fraud probability of each test payment."""
+def fraud_detection_study(spark: SparkSession, base: str, seed: int = 0, C: float = 1.0,
+                          target: str | None = None) -> DataFrame:
+    """Logistic fraud model (L2, C = 1) on 75% of payments; fraud probability of each test payment.
+
+    Returns the table ``scores`` that it writes under ``target`` (a new folder under the output
+    root when not given).  Beside it stand the study's reports: ``fraud_rate``,
+    ``majority_baseline``, ``kernel_confusion_matrix``, ``roc_curve``, ``pr_curve``,
+    ``operating_points`` and ``recall_grid``.
+    """
+    target = target or new_run_path(spark, "fraud_study")
     train, test = fraud_split(spark, base, seed)
     model = fit_logistic_pipeline(train, CARD_FEATURES, "label", C=C, penalty="l2")
-    return model.transform(test).select(KEY, LABEL, positive_probability().alias("score"))
+    write_reports({"scores": model.transform(test).select(KEY, LABEL, positive_probability().alias("score"))}, target)
+    scores = spark.read.parquet(f"{target}/scores")
+    write_reports({"roc_curve": roc_curve(scores, LABEL, "score"), "pr_curve": pr_curve(scores, LABEL, "score")}, target)
+    roc, pr = (spark.read.parquet(f"{target}/{name}") for name in ("roc_curve", "pr_curve"))
+    write_reports({"fraud_rate": fraud_positive_rate(spark, base),
+                   "majority_baseline": fraud_majority_baseline(spark, base),
+                   "kernel_confusion_matrix": fraud_kernel_confusion_matrix(spark, base, seed),
+                   "operating_points": operating_points(roc, pr, 0.75, 0.16),
+                   "recall_grid": fraud_recall_grid_search(spark, base, seed)}, target)
+    return scores
 
 
 def fraud_recall_grid_search(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
@@ -219,16 +238,20 @@ def fraud_recall_grid_search(spark: SparkSession, base: str, seed: int = 0) -> D
                          F.col("mean_score").alias("mean_recall"), "best")
 
 
-def fraud_kernel_confusion_matrix(spark: SparkSession, base: str, seed: int = 0, C: float = 1.0,
-                                  gamma: float | None = None, threshold: float = 0.0) -> DataFrame:
+def fraud_kernel_confusion_matrix(spark: SparkSession, base: str, seed: int = 0, C: float = 100.0,
+                                  gamma: float = 0.01, threshold: float | None = None) -> DataFrame:
     """Confusion matrix of an approximate RBF-kernel classifier on the held-out payments,
     predicting fraud when its margin is strictly above ``threshold``.
 
-    The margin scale belongs to this approximation, so the threshold is a parameter to choose
-    from its own margins rather than one carried over from an exact kernel solver.
+    ``Amount`` is scaled by its spread in training, as the kernel would otherwise see little else.
+    Without a threshold, the one is taken above which the share of training payments is that of
+    training frauds.
     """
-    from ledgerline.models.kernel import fit_kernel_classifier
     train, test = fraud_split(spark, base, seed)
+    stats = train.agg(F.stddev_pop("Amount").alias("spread"), F.avg("label").alias("rate")).first()
+    train, test = (df.withColumn("Amount", F.col("Amount") / (stats["spread"] or 1.0)) for df in (train, test))
     clf = fit_kernel_classifier(train, CARD_FEATURES, "label", C=C, gamma=gamma, seed=seed)
+    if threshold is None:
+        threshold = clf.transform(train).approxQuantile("margin", [1.0 - (stats["rate"] or 0.0)], 1e-4)[0]
     scored = clf.transform(test).withColumn("pred", apply_threshold("margin", threshold))
     return confusion_matrix(spark, scored, LABEL, "pred")

@@ -5,13 +5,13 @@ curve over the kernel width with the underfit / overfit / best width it implies.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.models.classifiers import FEATURES, decision_tree
 from ledgerline.models.kernel import fit_kernel_classifier, fit_on_features, random_fourier_features
-from ledgerline.operators.features import long_one_hot, one_hot_columns, vocabulary
+from ledgerline.operators.features import long_one_hot, one_hot_vector
 from ledgerline.operators.sampling import exact_holdout, exact_sample, split_frames, stratified_folds
 from ledgerline.selection.crossval import diagnose_fit, mean_score, fold_scores
 from ledgerline.sources.schemas import FUNGI_ATTRIBUTES
@@ -20,6 +20,7 @@ from ledgerline.sources.tables import read_table
 
 TABLE = "fungi"
 KEY = "specimen_id"
+ONE_HOT = "one_hot"
 GAMMAS = (1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0)
 
 
@@ -45,19 +46,16 @@ FROM p JOIN v ON p.attribute = v.attribute
 
 
 def encoded(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
-    """Specimens with one int column per vocabulary feature, a ``label`` (poisonous = 1) and
-    the sorted feature names.  The vocabulary is bounded by the attributes' letter values."""
-    df = specimens(spark, base)
-    names = vocabulary(df, FUNGI_ATTRIBUTES)
-    wide = one_hot_columns(df, FUNGI_ATTRIBUTES, names).withColumn(
-        "label", (F.col("class") == "p").cast("double"))
-    return wide, names
+    """Specimens with the one-hot ``features`` vector, the same as the array ``one_hot``, a ``label``
+    (poisonous = 1), and the names of the features."""
+    wide, names = one_hot_vector(specimens(spark, base), FUNGI_ATTRIBUTES, FEATURES)
+    return wide.select(KEY, "class", FEATURES, vector_to_array(FEATURES).alias(ONE_HOT),
+                       (F.col("class") == "p").cast("double").alias("label")), names
 
 
 def _tree_split(spark: SparkSession, base: str, seed: int):
     wide, names = encoded(spark, base)
-    assembled = VectorAssembler(inputCols=names, outputCol=FEATURES).transform(wide)
-    train, test = split_frames(exact_holdout(assembled.select(KEY, "class", "label", FEATURES), KEY, 0.25, seed))
+    train, test = split_frames(exact_holdout(wide.drop(ONE_HOT), KEY, 0.25, seed))
     model = decision_tree(label="label", seed=seed, max_depth=30).fit(train)
     return model, test, names
 
@@ -80,10 +78,10 @@ def fungi_top_features(spark: SparkSession, base: str, seed: int = 0, k: int = 5
 
 def fungi_rbf_svm(spark: SparkSession, base: str, seed: int = 0, gamma: float | None = None) -> DataFrame:
     """Approximate RBF-kernel classifier (C = 1) on 75% of specimens; margin and class of the rest."""
-    wide, names = encoded(spark, base)
-    train, test = split_frames(exact_holdout(wide, KEY, 0.25, seed))
-    clf = fit_kernel_classifier(train, names, "label", C=1.0, gamma=gamma, seed=seed)
-    out = clf.transform(test.select(KEY, "class", *names))
+    wide, _ = encoded(spark, base)
+    train, test = split_frames(exact_holdout(wide.drop(FEATURES), KEY, 0.25, seed))
+    clf = fit_kernel_classifier(train, ONE_HOT, "label", C=1.0, gamma=gamma, seed=seed)
+    out = clf.transform(test.select(KEY, "class", ONE_HOT))
     return out.select(KEY, "class", "margin",
                       F.when(F.col("margin") > 0, "p").otherwise("e").alias("predicted"))
 
@@ -95,21 +93,21 @@ def _svc_fit(train: DataFrame, params: dict):
 def fungi_gamma_validation_curve(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """Mean 3-fold train and validation accuracy of the kernel classifier for six widths,
     on a seeded 25% sample of specimens."""
-    wide, names = encoded(spark, base)
-    sample = exact_sample(wide, KEY, 0.25, seed).select(KEY, "label", *names)
-    curve = _validation(sample, names, seed)
+    wide, _ = encoded(spark, base)
+    sample = exact_sample(wide, KEY, 0.25, seed).select(KEY, "label", ONE_HOT)
+    curve = _validation(sample, seed)
     return curve.select(F.col("gamma"), F.col("train_score").alias("train_accuracy"),
                         F.col("validation_score").alias("validation_accuracy"))
 
 
-def _validation(sample: DataFrame, names: list[str], seed: int) -> DataFrame:
+def _validation(sample: DataFrame, seed: int) -> DataFrame:
     """The fold loop over kernel widths.  The feature map depends on gamma but not on the
     training rows, so it is computed once per gamma for the whole sample and cached; the
     three folds of every gamma then fit and score on those cached features."""
     spark = sample.sparkSession
     n = sample.count()
     folded = right_size(stratified_folds(sample, KEY, "label", 3, seed, n=n), n).cache()
-    frames = [random_fourier_features(folded, names, g, seed=seed).select("fold", "label", "rff").cache()
+    frames = [random_fourier_features(folded, ONE_HOT, g, seed=seed).select("fold", "label", "rff").cache()
               for g in GAMMAS]
     settings = [{"gamma": g} for g in GAMMAS]
     try:

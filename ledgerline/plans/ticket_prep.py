@@ -314,7 +314,7 @@ __all__ = [
     "KEY", "LABEL", "SINCE", "train_tickets", "score_tickets", "both_tables",
     "labelled_training_tickets", "ticket_time_gaps", "violation_code_chapters",
     "agency_categories", "home_city_flags", "shared_category_values",
-    "disposition_common_indicators", "ticket_raw_frame",
+    "disposition_common_indicators", "ticket_raw_frame", "ticket_csv_round_trip",
 ]
 
 
@@ -324,21 +324,46 @@ def ticket_raw_load(spark: SparkSession, base: str, target: str | None = None) -
 
     The tables are written in one pass with ``overwrite`` into ``target`` (a new folder under
     the output root when not given), partitioned by ``source``, so a rerun after a stop
-    replaces a partial write instead of adding rows.  Returns the written rows.
+    replaces a partial write instead of adding rows.  Returns the written rows.  Dates that don't
+    parse are listed in a table of their own, ``target`` with ``_unparsed_dates`` behind it: source,
+    ticket_id, the column and its text.
     """
-    import logging
-
     from ledgerline.functions.dates import parse_failed
     from ledgerline.session import new_run_path
 
     frame = ticket_raw_frame(spark, base)
-    bad = frame.agg(F.count_if(parse_failed("ticket_issued_date")).alias("issued"),
-                    F.count_if(parse_failed("hearing_date")).alias("hearing")).first()
-    logging.getLogger(__name__).info("unparseable dates: issue %d, hearing %d", bad["issued"], bad["hearing"])
     target = target or new_run_path(spark, "tickets_typed")
+    failed = F.array(*[F.when(parse_failed(c), F.struct(F.lit(c).alias("column"), F.col(c).alias("text")))
+                       for c in ("ticket_issued_date", "hearing_date")])
+    (frame.select("source", KEY, F.explode(F.array_compact(failed)).alias("bad")).select("source", KEY, "bad.*")
+     .write.mode("overwrite").parquet(target.rstrip("/") + "_unparsed_dates"))
     # One pass writes both tables: source=train/ and source=score/ under the target folder.
     (frame.drop("ticket_issued_date", "hearing_date")
      .write.mode("overwrite").partitionBy("source").parquet(target))
     return spark.read.parquet(target).select(
         "source", KEY, "issued", "hearing", "agency_name", "inspector_name", "city",
         "disposition", "violation_code", "fine_amount", "judgment_amount", LABEL)
+
+
+def ticket_csv_round_trip(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export both ticket tables as ISO-8859-1 text and load them again, one row per stored row.
+
+    Under ``target`` (a new folder under the output root when not given) stand the exports
+    ``train`` and ``score``, and the report ``differences``: per table, the rows loaded and how many
+    of them differ from the stored ones.
+    """
+    from ledgerline.session import new_run_path, write_reports
+    from ledgerline.sources.exports import as_latin1, read_export, write_export
+
+    target = target or new_run_path(spark, "ticket_exports")
+    loaded, reports = [], []
+    for source, name in (("train", "tickets_train"), ("score", "tickets_score")):
+        stored = read_table(spark, base, name)
+        write_export(stored, f"{target}/{source}")
+        rows = read_export(spark, f"{target}/{source}", stored.schema)
+        different = rows.exceptAll(as_latin1(stored)).agg(F.count("*").alias("different"))
+        reports.append(rows.agg(F.count("*").alias("rows")).crossJoin(different)
+                       .select(F.lit(source).alias("source"), "rows", "different"))
+        loaded.append(rows.select(F.lit(source).alias("source"), "*"))
+    write_reports({"differences": reports[0].unionByName(reports[1])}, target)
+    return loaded[0].unionByName(loaded[1], allowMissingColumns=True)

@@ -7,13 +7,13 @@ function says otherwise.  Outcome class: compliance, with NULL (not responsible)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_timestamp
 from ledgerline.functions.text import MALFORMED_CODE, agency_category, code_prefix
 from ledgerline.operators.clean import dedupe_by_key, label_with_missing
-from ledgerline.operators.joins import join_lookup
+from ledgerline.operators.features import fit_deviation_flags
 from ledgerline.operators.profile import histogram
 from ledgerline.operators.summarize import (
     class_distribution,
@@ -237,20 +237,7 @@ def inspector_deviation_flags(spark: SparkSession, base: str, low: float = 0.7,
     """
     df = _since(spark, base, ["inspector_name", LABEL]).select(
         F.lower("inspector_name").alias("inspector"), label_with_missing(LABEL).alias("class"))
-    wide = df.groupBy("inspector").agg(*[
-        F.count_if(F.col("class") == c).alias(f"n_{c}") for c in (0, 1, 2)])
-    wide = wide.withColumn("n", F.col("n_0") + F.col("n_1") + F.col("n_2"))
-    every = Window.partitionBy()
-    # The window spans the per-inspector table (one row per inspector), not raw tickets.
-    for c in (0, 1, 2):
-        wide = wide.withColumn(f"p_{c}", F.sum(f"n_{c}").over(every) / F.sum("n").over(every))
-    flags = []
-    for c in (0, 1, 2):
-        s = F.col(f"n_{c}") / F.col("n")
-        p = F.col(f"p_{c}")
-        flags.append(F.when((F.col(f"n_{c}") > 0) & ((s >= F.lit(high) * p) | (s <= F.lit(low) * p)), 1)
-                     .otherwise(0).alias(f"flag_{c}"))
-    return wide.select("inspector", "n", *flags)
+    return fit_deviation_flags(df, "inspector", "class", (0, 1, 2), low, high, key_name="inspector", count_name="n")
 
 
 INSPECTOR_DEVIATION_FLAGS_SQL = f"""
@@ -286,25 +273,22 @@ FROM t GROUP BY inspector, class
 """
 
 
-def ticket_map_points(spark: SparkSession, base: str,
-                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def ticket_map_points(spark: SparkSession, base: str) -> DataFrame:
     """Each labelled ticket with its address and geocoded coordinates (NULL where unknown).
 
     Tickets join addresses on ticket_id (both large: shuffle join on a uniform key).  The
-    address-to-coordinates table is de-duplicated, then broadcast only if its counted size
-    is under ``max_broadcast_rows``; otherwise the shuffle join leans on adaptive skew
-    handling, since many tickets share one address.
+    many tickets without an address are spread by their id, so that they don't meet in one task.
     """
     tickets = train_tickets(spark, base, ["ticket_issued_date", LABEL], since=SINCE,
                             labelled=True).select(KEY, LABEL)
     addresses = dedupe_by_key(read_table(spark, base, "ticket_addresses"), KEY)
     coords = dedupe_by_key(read_table(spark, base, "address_coords"), "address")
     located = tickets.join(addresses, KEY, "left")
-    located = join_lookup(located, coords, "address", "left", max_broadcast_rows)
-    # A ticket without an address must not pick up coordinates by a NULL key.
-    return located.select(KEY, LABEL, "address",
-                          F.when(F.col("address").isNotNull(), F.col("lat")).alias("lat"),
-                          F.when(F.col("address").isNotNull(), F.col("lon")).alias("lon"))
+    located = located.withColumns({"known": F.col("address").isNotNull(),
+                                   "place": F.coalesce("address", F.col(KEY).cast("string"))})
+    coords = coords.where(F.col("address").isNotNull()).select(
+        F.lit(True).alias("known"), F.col("address").alias("place"), "lat", "lon")
+    return located.join(coords, ["known", "place"], "left").select(KEY, LABEL, "address", "lat", "lon")
 
 
 TICKET_MAP_POINTS_SQL = """

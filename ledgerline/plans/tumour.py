@@ -17,6 +17,7 @@ from ledgerline.operators.neighbors import (
 )
 from ledgerline.operators.sampling import exact_holdout
 from ledgerline.operators.summarize import class_distribution
+from ledgerline.session import new_run_path, write_reports
 from ledgerline.sources.schemas import TUMOUR_FEATURES
 from ledgerline.sources.tables import read_table
 
@@ -174,15 +175,29 @@ def _study_predictions(spark: SparkSession, base: str, seed: int) -> DataFrame:
         F.col("id").alias(KEY), "split", "target", "predicted")
 
 
-def tumour_knn_study(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
-    """75/25 split by sample id; every sample labelled by its nearest training sample;
-    accuracy per split."""
-    scored = _study_predictions(spark, base, seed)
-    return scored.groupBy("split").agg(
+def _accuracy(scored: DataFrame, *by: str) -> DataFrame:
+    return scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("accuracy"))
 
 
+def tumour_knn_study(spark: SparkSession, base: str, seed: int = 0, target: str | None = None) -> DataFrame:
+    """75/25 split by sample id; every sample labelled by its nearest training sample;
+    accuracy per split.
+
+    The search runs once.  Its ``predictions`` are written under ``target`` (a new folder under the
+    output root when not given), beside the reports ``class_counts``, ``test_predictions`` and
+    ``accuracy_by_class``.
+    """
+    target = target or new_run_path(spark, "tumour_study")
+    write_reports({"predictions": _study_predictions(spark, base, seed)}, target)
+    scored = spark.read.parquet(f"{target}/predictions")
+    write_reports({"class_counts": tumour_class_distribution(spark, base),
+                   "test_predictions": scored.where(F.col("split") == "test").drop("split"),
+                   "accuracy_by_class": _accuracy(scored, "split", "target")}, target)
+    return _accuracy(scored, "split")
+
+
 def tumour_knn_test_predictions(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """The study's predictions for the held-out samples: target and nearest-training-sample class."""
     return (_study_predictions(spark, base, seed).where(F.col("split") == "test")
@@ -191,14 +206,11 @@ def tumour_knn_test_predictions(spark: SparkSession, base: str, seed: int = 0) -
 
 def tumour_knn_accuracy_by_split_class(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
     """The study's accuracy per split and true class (malignant 0, benign 1)."""
-    scored = _study_predictions(spark, base, seed)
-    return scored.groupBy("split", "target").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("accuracy"))
+    return _accuracy(_study_predictions(spark, base, seed), "split", "target")
 
 
 def tumour_neighbors_approx(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Approximate five nearest other samples (candidates from random projections), exact distances."""
+    """Approximate five nearest other samples (from the nearest groups), exact distances."""
     s = samples(spark, base)
     nb = approximate_neighbors(s, s, k, exclude_self=True)
     return nb.select(F.col("query_id").alias(KEY), "rank", "neighbour_id", "distance")

@@ -65,6 +65,12 @@ def new_run_path(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def write_reports(reports: dict[str, DataFrame], path: str) -> None:
+    """Write each report as a table of its name under ``path``, in place of an earlier run's."""
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{path}/{name}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a plan that starts there.
 
@@ -75,12 +81,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def right_size(df: DataFrame, rows: int, rows_per_partition: int = 200_000) -> DataFrame:
-    """Fewer partitions for a small table that iterative fits will scan many times.
+def right_size(df: DataFrame, rows: int, row_bytes: int = 1_000) -> DataFrame:
+    """The table in partitions of about 64 MB, for iterative fits that will scan it many times.
 
-    Each solver iteration is a Spark job with one task per partition; a few hundred rows
-    spread over many partitions pay the task overhead many times per iteration.  Large
-    tables keep their partitioning (about ``rows_per_partition`` rows each).
+    Each solver iteration is a Spark job with one task per partition, so a few hundred rows
+    spread over many partitions would pay the task overhead many times per iteration.
     """
-    target = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+    return df.repartition(max(1, -(-rows * row_bytes // 64_000_000)))

@@ -44,6 +44,11 @@ def sf001() -> str:
     return data_root() + "/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return data_root() + "/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_root() + "/odd"

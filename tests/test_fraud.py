@@ -84,3 +84,17 @@ def test_curve_starts_at_zero_when_a_class_is_absent(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.7)], "label int, score double")
     start = roc_curve(df, "label", "score").where("threshold is null").first()
     assert (start["fpr"], start["tpr"]) == (0.0, 0.0)
+
+
+def test_detection_study_reports(spark, tiny, tmp_path):
+    fraud.fraud_detection_study(spark, tiny, target=str(tmp_path))
+    reports = {name: spark.read.parquet(f"{tmp_path}/{name}").collect() for name in (
+        "fraud_rate", "majority_baseline", "kernel_confusion_matrix", "roc_curve", "pr_curve",
+        "operating_points", "recall_grid")}
+    assert len(reports["kernel_confusion_matrix"]) == 4 and len(reports["recall_grid"]) == 10
+    assert all(reports.values())
+
+
+def test_kernel_classifier_finds_frauds(spark, sf01):
+    cells = {(r["actual"], r["predicted"]): r["n"] for r in fraud.fraud_kernel_confusion_matrix(spark, sf01).collect()}
+    assert cells[1, 1] >= 0.5 * (cells[1, 0] + cells[1, 1])

@@ -84,6 +84,23 @@ def test_approximate_recall_on_a_large_table(spark, sf001):
     assert len(found & true) / len(true) >= 0.9
 
 
+def test_knn_study_reports(spark, sf001, tmp_path):
+    accuracy = {r["split"]: r for r in tumour.tumour_knn_study(spark, sf001, target=str(tmp_path)).collect()}
+    test = spark.read.parquet(f"{tmp_path}/test_predictions")
+    assert test.count() == accuracy["test"]["n"]
+    assert test.where("predicted = target").count() == pytest.approx(accuracy["test"]["accuracy"] * accuracy["test"]["n"])
+    assert sum(r["n"] for r in spark.read.parquet(f"{tmp_path}/class_counts").collect()) == sum(
+        r["n"] for r in spark.read.parquet(f"{tmp_path}/accuracy_by_class").collect())
+
+
+def test_one_hot_vector_tells_case_apart(spark):
+    from ledgerline.operators.features import one_hot_vector
+    df = spark.createDataFrame([(1, "a", "x"), (2, "A", None), (3, None, "x")], "id int, p string, q string")
+    out, names = one_hot_vector(df, ["p", "q"], "v")
+    assert names == ["p_A", "p_a", "q_x"]
+    assert {r["id"]: list(r["v"].toArray()) for r in out.collect()} == {1: [0, 1, 1], 2: [1, 0, 0], 3: [0, 0, 1]}
+
+
 def test_knn_study_laws(spark, sf001):
     rows = {r["split"]: r for r in tumour.tumour_knn_study(spark, sf001).collect()}
     n = spark.read.parquet(sf001 + "/tumour_samples.parquet").count()

@@ -99,3 +99,39 @@ def test_leaky_columns(spark, sf001):
     got = {r[0] for r in ticket_profile.leaky_columns(spark, sf001).collect()}
     assert got == {"payment_amount", "balance_due", "payment_date", "payment_status",
                    "collection_status", "compliance_detail"}
+
+
+def test_raw_load_lists_unparsed_dates(spark, tmp_path):
+    """Tickets made up for the test: one hearing date can't be parsed."""
+    from ledgerline.sources.schemas import SCHEMAS
+    base = str(tmp_path)
+    for name in ("tickets_train", "tickets_score"):
+        schema = SCHEMAS[name]
+        row = dict.fromkeys(schema.names) | {"ticket_id": 7, "ticket_issued_date": "2010-01-02 03:04:05",
+                                             "hearing_date": "soon" if name == "tickets_score" else None}
+        spark.createDataFrame([tuple(row[c] for c in schema.names)], schema).write.parquet(f"{base}/{name}.parquet")
+    prep.ticket_raw_load(spark, base, base + "/typed")
+    bad = spark.read.parquet(base + "/typed_unparsed_dates").collect()
+    assert [tuple(r) for r in bad] == [("score", 7, "hearing_date", "soon")]
+
+
+def test_csv_round_trip_keeps_every_row(spark, odd, tmp_path):
+    """Stored rows come back from the text exports, with odd texts made up for the test."""
+    import shutil
+    from collections import Counter
+    base = str(tmp_path / "in")
+    shutil.copytree(odd, base)
+    train = spark.read.parquet(odd + "/tickets_train.parquet")
+    texts = [None, "", "NA", "\\N", "\\E", " a, \"b\" ", "a\nb\r\nc", "x\\n", "\\\\n\n", "caf\u00e9", '"', "007", "\t", "#"]
+    odd_rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "ticket_id long, violator_name string")
+    rows = train.unionByName(odd_rows, allowMissingColumns=True)
+    rows.write.mode("overwrite").parquet(base + "/tickets_train.parquet2")
+    shutil.move(base + "/tickets_train.parquet", base + "/old.parquet")
+    shutil.move(base + "/tickets_train.parquet2", base + "/tickets_train.parquet")
+    out = str(tmp_path / "out")
+    got = prep.ticket_csv_round_trip(spark, base, out)
+    want = rows.selectExpr("'train' AS source", "*").unionByName(
+        spark.read.parquet(odd + "/tickets_score.parquet").selectExpr("'score' AS source", "*"), allowMissingColumns=True)
+    assert got.columns == want.columns
+    assert Counter(map(str, got.collect())) == Counter(map(str, want.collect()))
+    assert [r["different"] for r in spark.read.parquet(out + "/differences").collect()] == [0, 0]
