@@ -27,6 +27,7 @@ from ledgerline.llm.transducer import words
 Plan = list[tuple[tuple[int, ...], int]]   # lengths of a sequence, longest first, and its copies
 
 _MOST_WORDS = 500_000
+_MOST_MARKS = 10_000
 _RANK_ROWS = 100_000
 
 
@@ -42,29 +43,46 @@ class _Encoder:
         self.is_end = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+        # Does the tokenizer ignore case, and end a word between letters and the marks behind them?
+        ids = self._ids("Ab.")
+        self.has_stems = self.is_end[ids].sum() == 2 and ids.tolist() == [*self._ids("ab"), *self._ids(".")]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
+    def _learn_stems(self, stems: list[str]) -> None:
+        """Ids of words of lower-case letters, told apart by their end-of-word tokens."""
+        ids = self._ids(" ".join(stems))
+        at = np.flatnonzero(self.is_end[ids])
+        if len(at) == len(stems):
+            data = ids.tobytes()
+            cuts = [0, *(4 * at + 4).tolist()]
+            self.stems.update((stem, data[a:b]) for stem, a, b in zip(stems, cuts, cuts[1:]))
+        else:
+            self.stems.update((stem, self._ids(stem).tobytes()) for stem in stems)
+
     def _learn(self, new: list[str]) -> None:
-        # Plain words can be told apart by their end-of-word tokens: one for the letters, one for
-        # marks behind them.
-        plain, other, ends = [], [], []
+        # A plain word then has the ids of its stem in lower case and those of its marks.
+        plain, other = [], []
         for word in new:
             letters = word.rstrip(".,;:!?")
-            if letters.lower().isalpha():
-                plain.append(word)
-                ends.append(1 + (letters != word))
+            stem = letters.lower()
+            if self.has_stems and stem.isalpha() and "\u03a3" not in letters:   # a final sigma has a lower case of its own
+                plain.append((word, stem, word[len(letters):]))
             else:
                 other.append(word)
-        ids = self._ids(" ".join(plain))
-        at = np.flatnonzero(self.is_end[ids])
-        if len(at) == sum(ends):
-            data = ids.tobytes()
-            cuts = [0, *(4 * (at[np.cumsum(ends, dtype=np.int64) - 1] + 1)).tolist()]
-            self.known.update((word, data[a:b]) for word, a, b in zip(plain, cuts, cuts[1:]))
-        else:
-            other = new
+        if unknown := {stem for _, stem, _ in plain}.difference(self.stems):
+            self._learn_stems(list(unknown))
+        for word, stem, marks in plain:
+            if marks not in self.marks:
+                if len(self.marks) > _MOST_MARKS:
+                    self.marks = {"": b""}
+                self.marks[marks] = self._ids(marks).tobytes()
+            self.known[word] = self.stems[stem] + self.marks[marks]
+        if not other:
+            return
 
         # All others go with a special token between them: tokens never reach across it.
         joined = [w for w in other if self.stop and "<" not in w]
@@ -82,6 +100,8 @@ class _Encoder:
         if new := set(pieces).difference(self.known):
             if len(self.known) > _MOST_WORDS:
                 self.known.clear()
+                if len(self.stems) > 2 * _MOST_WORDS:
+                    self.stems.clear()
                 new = set(pieces)
             self._learn(list(new))
         return b"".join([self.known[w] for w in pieces])

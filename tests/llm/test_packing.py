@@ -77,6 +77,15 @@ def test_round_trip(spark, path, monkeypatch):
     assert len(sequences) <= -(-sum(r.length for r in out) // 64) + 1
 
 
+def test_ids_are_those_of_the_library(path):
+    """Case, final sigmas, ligatures and marks behind words, made up for the test."""
+    library = Tokenizer.from_file(path)
+    encoder = packing._Encoder(library.to_str())
+    for text in ("Tree, TREE tree. tree?! x1. IT'S it's", "\u03a3\u0391\u03a3 \u03a3. \u03c3\u03b1\u03c2 \u212b \u2126 \u212a", "\u0130stanbul \u01c5 J\u030ca. \ufb01n!",
+                 "\ud55c\uad6d. \u1100\u1161 \u2167 \u00aa", "...", ""):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, path).count() == 0
