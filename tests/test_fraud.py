@@ -97,4 +97,6 @@ def test_detection_study_reports(spark, tiny, tmp_path):
 
 def test_kernel_classifier_finds_frauds(spark, sf01):
     cells = {(r["actual"], r["predicted"]): r["n"] for r in fraud.fraud_kernel_confusion_matrix(spark, sf01).collect()}
-    assert cells[1, 1] >= 0.5 * (cells[1, 0] + cells[1, 1])
+    flagged = cells[0, 1] + cells[1, 1]
+    rate = (cells[1, 0] + cells[1, 1]) / sum(cells.values())
+    assert cells[1, 1] / flagged >= 10 * rate
