@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import written
 
 LEADING_TOKENS = 3
-_DEEPER = (3, 8, 20)       # leading tokens by which crowded leaves are split further
-_LEAF_LINES = 2_000        # distinct lines of a leaf that one call compares
+_LEAF_LINES = 2_000        # distinct lines of a leaf that are compared at first; then their templates are
 
 
 def _masked(line: Column) -> Column:
@@ -32,13 +31,14 @@ def _templates(table: pa.Table, agreement: float) -> pa.Table:
     lines = sorted(set(table["line"].to_pylist()))
     codes: dict[str, int] = {}
     tokens = np.array([[codes.setdefault(t, len(codes)) for t in line.split(" ")] for line in lines])
-    template, heads = np.empty(len(lines), dtype=int), []
+    template, heads, known = np.empty(len(lines), dtype=int), [], np.empty_like(tokens)
     for i, line in enumerate(tokens):
-        same = (tokens[heads] == line).mean(axis=1) if heads else np.zeros(1)
+        same = (known[:len(heads)] == line).mean(axis=1) if heads else np.zeros(1)
         best = int(same.argmax())
         if same[best] < agreement:
+            best = len(heads)
+            known[best] = line
             heads.append(i)
-            best = len(heads) - 1
         template[i] = heads[best]
     return pa.table({"line": lines, "template": [lines[t] for t in template]})
 
@@ -66,18 +66,26 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
     candidates = written(placed.join(busy, "leaf", "left_semi")
                          .select("doc", "text_key", "place", "line", F.xxhash64("line").alias("line_key")), "lines")
 
-    # Leaves with very many different lines are split by more leading tokens, at last by all.
-    distinct = candidates.select("line").distinct().withColumn("leaf", F.xxhash64("line"))
-    for depth in reversed(_DEEPER):
-        reached = distinct.withColumn("upper", leaf(depth))
-        small = (reached.groupBy("upper").agg(F.count("*").alias("n")).where(F.col("n") <= _LEAF_LINES)
-                 .select("upper", F.lit(True).alias("fits")))
-        distinct = (reached.join(small, "upper", "left")
-                    .withColumn("leaf", F.when(F.col("fits"), F.col("upper")).otherwise(F.col("leaf")))
-                    .select("line", "leaf"))
-    templates = (distinct.select("leaf", "line").groupBy("leaf")
-                 .applyInArrow(lambda t: _templates(t, agreement), "line string, template string")
-                 .select(F.xxhash64("line").alias("line_key"), F.xxhash64("template").alias("template")))
+    # Crowded leaves are dealt out in blocks, and the templates of all blocks are then merged alike.
+    distinct = candidates.select("line").distinct().withColumn("leaf", leaf(LEADING_TOKENS))
+    crowded = (distinct.groupBy("leaf").agg(F.ceil(F.count("*") / _LEAF_LINES).alias("blocks"))
+               .where(F.col("blocks") > 1))
+    blocks = distinct.join(crowded, "leaf", "left").select(
+        "leaf", F.coalesce(F.pmod(F.xxhash64("line"), "blocks"), F.lit(-1)).alias("block"), "line")
+
+    def by_template(table: pa.Table) -> pa.Table:
+        out = _templates(table, agreement)
+        return out.append_column("leaf", table["leaf"]).append_column("block", table["block"])
+
+    first = written(blocks.groupBy("leaf", "block").applyInArrow(
+        by_template, "line string, template string, leaf long, block long").select(
+        F.xxhash64("line").alias("line_key"), F.xxhash64("template").alias("template"), "leaf",
+        F.when((F.col("block") >= 0) & (F.col("line") == F.col("template")), F.col("line")).alias("head")), "blocks")
+    merged = (first.where("head is not null").select("leaf", F.col("head").alias("line")).groupBy("leaf")
+              .applyInArrow(lambda t: _templates(t, agreement), "line string, template string")
+              .select(F.xxhash64("line").alias("template"), F.xxhash64("template").alias("merged")))
+    templates = first.join(merged, "template", "left").select(
+        "line_key", F.coalesce("merged", "template").alias("template"))
 
     found = written(candidates.drop("line").join(templates, "line_key"), "templates")
     recurring = (found.groupBy("template", "doc").agg(F.lit(1).alias("one"))

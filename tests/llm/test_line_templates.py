@@ -41,5 +41,13 @@ def test_crowded_leaves_give_the_same(spark, monkeypatch):
     assert before[0] == rows[0] and "same" not in before[5][1]
 
 
+def test_field_with_more_words_than_a_leaf_holds(spark, monkeypatch):
+    monkeypatch.setattr(lt, "_LEAF_LINES", 30)
+    names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(300)]
+    rows = [(i, f"Printed on day 7 for {n} at home\n{n}1 {n}2x {n} {n}{n} {n}b\n{n}c {n}d {n}e {n}f") for i, n in enumerate(names)]
+    out = lt.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in out if "Printed" in r.text] == [0]
+
+
 def test_empty_table(spark):
     assert lt.drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
