@@ -44,11 +44,11 @@ def _templates(table: pa.Table, agreement: float) -> pa.Table:
 
 
 def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float = 0.7, least_tokens: int = 3,
-                         most_lost: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         most_lost: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, the text without lines whose template recurs in ``least_docs`` documents.
 
-    The document with the smallest id keeps such lines.  So does a document that would lose more
-    than ``most_lost`` of its lines: it is a copy of others as a whole, which is for document
+    The document with the smallest id keeps such lines.  So does a document in which recurring lines
+    hold more than ``most_lost`` of the text: it is a copy of others as a whole, which is for document
     de-duplication to judge.  Lines of fewer than ``least_tokens`` tokens always stay.  Rows that
     share an id count as one document; rows without an id, and null texts, stay as they are.
     """
@@ -61,13 +61,14 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
         return F.xxhash64(blanks, F.substring_index("line", " ", depth))
 
     # Only leaves that enough lines reach can hold a recurring template.
-    placed = lines.where(blanks >= least_tokens - 1).withColumn("leaf", leaf(LEADING_TOKENS))
+    placed = lines.where("line <> ''").withColumns(
+        {"leaf": leaf(LEADING_TOKENS), "long": blanks >= least_tokens - 1})
     busy = placed.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("leaf")
     candidates = written(placed.join(busy, "leaf", "left_semi")
-                         .select("doc", "text_key", "place", "line", F.xxhash64("line").alias("line_key")), "lines")
+                         .select("doc", "text_key", "place", "line", "long", F.xxhash64("line").alias("line_key")), "lines")
 
     # Crowded leaves are dealt out in blocks, and the templates of all blocks are then merged alike.
-    distinct = candidates.select("line").distinct().withColumn("leaf", leaf(LEADING_TOKENS))
+    distinct = candidates.where("long").select("line").distinct().withColumn("leaf", leaf(LEADING_TOKENS))
     crowded = (distinct.groupBy("leaf").agg(F.ceil(F.count("*") / _LEAF_LINES).alias("blocks"))
                .where(F.col("blocks") > 1))
     blocks = distinct.join(crowded, "leaf", "left").select(
@@ -87,18 +88,27 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
     templates = first.join(merged, "template", "left").select(
         "line_key", F.coalesce("merged", "template").alias("template"))
 
-    found = written(candidates.drop("line").join(templates, "line_key"), "templates")
+    # Short lines are never dropped, but tell whether a document is a copy: each is its own template.
+    found = written(candidates.drop("line").join(templates, "line_key", "left")
+                    .withColumn("template", F.coalesce("template", "line_key")), "templates")
     recurring = (found.groupBy("template", "doc").agg(F.lit(1).alias("one"))
                  .groupBy("template").agg(F.count("*").alias("n"), F.min("doc").alias("keeper"))
                  .where(F.col("n") >= least_docs).select("template", "keeper"))
-    gone = (found.join(recurring, "template").where(F.col("doc") != F.col("keeper"))
-            .groupBy("doc", "text_key").agg(F.collect_set("place").alias("places")))
+    dropped = F.when(F.col("long") & (F.col("doc") != F.col("keeper")), F.col("place"))
+    gone = (found.join(recurring, "template").groupBy("doc", "text_key")
+            .agg(F.collect_set(dropped).alias("places"), F.collect_set("place").alias("recurring"))
+            .where(F.size("places") > 0))
 
     split = F.split(F.col(text_col), "\n")
-    worded = F.size(F.filter(split, lambda x: F.trim(x) != ""))
+
+    def letters(of: Column) -> Column:
+        return F.length(F.array_join(F.transform(of, F.trim), ""))
+
+    own = letters(F.filter(split, lambda x, i: ~F.array_contains(F.col("_recurring"), i)))
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains(F.col("_places"), i)), "\n")
     marked = (docs.withColumns({"_doc": F.col(id_col), "_key": F.xxhash64(text_col)})
-              .join(gone.toDF("_doc", "_key", "_places"), ["_doc", "_key"], "left"))
-    new_text = F.when(F.col("_places").isNotNull() & (F.size("_places") <= most_lost * worded), kept).otherwise(F.col(text_col))
+              .join(gone.toDF("_doc", "_key", "_places", "_recurring"), ["_doc", "_key"], "left"))
+    is_copy = own < (1 - most_lost) * letters(split)
+    new_text = F.when(F.col("_places").isNotNull() & ~is_copy, kept).otherwise(F.col(text_col))
     return marked.withColumn("_new", new_text).select(
         *(F.col("_new").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))

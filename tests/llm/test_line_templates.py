@@ -49,5 +49,13 @@ def test_field_with_more_words_than_a_leaf_holds(spark, monkeypatch):
     assert [r.doc_id for r in out if "Printed" in r.text] == [0]
 
 
+def test_boilerplate_around_one_long_paragraph(spark):
+    own = [" ".join(f"{chr(97 + i)}{chr(97 + j)}x" for j in range(26)) for i in range(20)]
+    rows = [(i, f"Welcome to our home page\n{x}\nAll rights are reserved here") for i, x in enumerate(own)]
+    copies = [(100 + i, "Menu\nA page that is the same everywhere\nHome") for i in range(12)]
+    out = dict(map(tuple, lt.drop_recurring_lines(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()))
+    assert out == dict(rows[:1] + list(enumerate(own))[1:] + copies)
+
+
 def test_empty_table(spark):
     assert lt.drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
