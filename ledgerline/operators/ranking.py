@@ -19,6 +19,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut_lineage
+
 _BUCKET = "__bucket"
 _KEY = "__order_key"
 
@@ -91,3 +93,25 @@ def global_rank(df: DataFrame, order: str, *, tiebreak: Sequence[str] = (),
     """1-based row rank in the order of ``order`` then ``tiebreak``, restarting per ``by``."""
     return running_totals(df, order, {rank_col: F.lit(1).cast("long")}, tiebreak=tiebreak,
                           by=by, descending=descending, n=n, rows_per_bucket=rows_per_bucket)
+
+
+def ordered_totals(df: DataFrame, order: Sequence[Column], values: dict[str, Column],
+                   rows_per_part: int = 1_000_000) -> DataFrame:
+    """Running sums of ``values`` in any sort order of several columns, texts among them.
+
+    The table is sorted into ranges of the whole order, so rows that are equal in the first column
+    spread over tasks too.  Which row is in which range is stored once: ranges are drawn from a
+    sample, and another run might cut them elsewhere.  Rows equal in the whole order come in any order.
+    """
+    part = "__part"
+    count = _bucket_count(df.count(), rows_per_part)
+    ranged = cut_lineage(df.withColumns({f"__v_{n}": c for n, c in values.items()})
+                         .repartitionByRange(count, *order).withColumn(part, F.spark_partition_id()))
+    sums = ranged.groupBy(part).agg(*(F.sum(f"__v_{n}").alias(f"__o_{n}") for n in values))
+    # One row per range.
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(part, *(F.coalesce(F.sum(f"__o_{n}").over(earlier), F.lit(0)).alias(f"__o_{n}") for n in values))
+    running = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranged.withColumns({n: F.sum(f"__v_{n}").over(running) for n in values})
+    return summed.join(F.broadcast(offsets), part).select(
+        *df.columns, *((F.col(n) + F.col(f"__o_{n}")).alias(n) for n in values))
