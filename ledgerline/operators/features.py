@@ -65,9 +65,20 @@ def fit_deviation_flags(df: DataFrame, key: str | Column, label: str | Column,
     ``count_name`` the rows of each key are given too.
     """
     k = F.col(key) if isinstance(key, str) else key
+    return deviation_flags(class_counts(df, label, classes, k.alias(key_name)), [key_name], classes, low, high, prefix,
+                           count_name)
+
+
+def class_counts(df: DataFrame, label: str | Column, classes: Sequence[int], *by: Column) -> DataFrame:
+    """Rows of each class, as columns ``__n<class>``, for each combination of ``by``."""
     lab = F.col(label) if isinstance(label, str) else label
-    counted = (df.select(k.alias(key_name), lab.alias("__label")).groupBy(key_name)
-               .agg(*[F.count_if(F.col("__label") == F.lit(c)).alias(f"__n{c}") for c in classes]))
+    return df.groupBy(*by).agg(*(F.count_if(lab == F.lit(c)).alias(f"__n{c}") for c in classes))
+
+
+def deviation_flags(counts: DataFrame, keys: Sequence[str], classes: Sequence[int], low: float = 0.7,
+                    high: float = 1.3, prefix: str = "flag_", count_name: str | None = None) -> DataFrame:
+    """The flags of ``fit_deviation_flags`` from counts that ``class_counts`` made, summed up by ``keys``."""
+    counted = counts.groupBy(*keys).agg(*(F.sum(f"__n{c}").alias(f"__n{c}") for c in classes))
     total = sum((F.col(f"__n{c}") for c in classes[1:]), F.col(f"__n{classes[0]}"))
     counted = counted.withColumn("__n", total)
     sums = counted.agg(F.sum("__n").alias("__all"), *[F.sum(f"__n{c}").alias(f"__all{c}") for c in classes])
@@ -79,8 +90,8 @@ def fit_deviation_flags(df: DataFrame, key: str | Column, label: str | Column,
         flags.append(F.when((F.col(f"__n{c}") > 0) & ((share >= F.lit(high) * overall)
                                                       | (share <= F.lit(low) * overall)), 1)
                      .otherwise(0).alias(f"{prefix}{c}"))
-    counts = [F.col("__n").alias(count_name)] if count_name else []
-    return counted.select(key_name, *counts, *flags)
+    rows = [F.col("__n").alias(count_name)] if count_name else []
+    return counted.select(*keys, *rows, *flags)
 
 
 def apply_flags(df: DataFrame, flags: DataFrame, key: str | Column, key_name: str,

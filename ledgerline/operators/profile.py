@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from ledgerline.operators.ranking import running_totals
+from ledgerline.session import cut_lineage
+
 
 def _is_float(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, (DoubleType, FloatType))
@@ -55,31 +58,48 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
                     .alias("fraction")))
 
 
-def describe(df: DataFrame, cols: Sequence[str], exact: bool = True,
-             accuracy: int = 10_000) -> DataFrame:
+def number_counts(df: DataFrame, cols: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """One row per column and distinct non-null number in it, with the sums of ``measures`` over its rows.
+
+    All columns are counted in one pass, and equal numbers are combined before the shuffle.  The
+    result is stored once in the shared checkpoint folder, for the several passes of a global order.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols)))
+    long = df.select(*(m.alias(n) for n, m in measures.items()), cells.alias("cell")).where("cell.value is not null")
+    return cut_lineage(long.groupBy("cell.column", "cell.value").agg(*(F.sum(n).alias(n) for n in measures)))
+
+
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column.
 
-    Quartiles interpolate linearly between order statistics (1, 2, 3, 4 give 1.75, 2.5, 3.25)
-    when ``exact``; otherwise they come from the ``percentile_approx`` sketch.
+    Quartiles interpolate linearly between order statistics (1, 2, 3, 4 give 1.75, 2.5, 3.25).  They
+    are read off running counts over the distinct values, so no task holds all values of a column.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c)
-        q = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>"))
-        aggs.append(F.struct(
-            F.lit(c).alias("column"), F.count(v).alias("count"),
-            F.avg(v).cast("double").alias("mean"), F.stddev_samp(v).cast("double").alias("std"),
-            F.min(v).cast("double").alias("min"), q.alias("q"),
-            F.max(v).cast("double").alias("max")).alias(f"__d{i}"))
-    wide = df.agg(*aggs)
-    return (wide.select(F.explode(F.array(*[F.col(f"__d{i}") for i in range(len(cols))])).alias("d"))
-            .select(F.col("d.column").alias("column"), F.col("d.count").alias("count"),
-                    F.col("d.mean").alias("mean"),
-                    F.when(F.col("d.count") >= 2, F.col("d.std")).alias("std"),
-                    F.col("d.min").alias("min"),
-                    F.col("d.q")[0].alias("q25"), F.col("d.q")[1].alias("q50"),
-                    F.col("d.q")[2].alias("q75"), F.col("d.max").alias("max")))
+    wide = df.agg(*(F.struct(
+        F.lit(c).alias("column"), F.count(c).alias("count"), F.avg(c).cast("double").alias("mean"),
+        F.when(F.count(c) >= 2, F.stddev_samp(c)).alias("std"), F.min(c).cast("double").alias("min"),
+        F.max(c).cast("double").alias("max")).alias(f"__d{i}") for i, c in enumerate(cols)))
+    stats = wide.select(F.inline(F.array(*(F.col(f"__d{i}") for i in range(len(cols))))))   # one row per column
+
+    counted = running_totals(number_counts(df, cols, {"n": F.lit(1).cast("long")}), "value", {"upto": F.col("n")}, by=["column"])
+    placed = counted.join(F.broadcast(stats.select("column", "count")), "column")
+
+    def place(q: str) -> Column:
+        return F.lit(QUARTILES[q]) * (F.col("count") - 1)
+
+    def value_at(position: Column) -> Column:
+        """The value at a place, from 0, of the ascending values."""
+        return F.max(F.when((position < F.col("upto")) & (position >= F.col("upto") - F.col("n")), F.col("value")))
+
+    ends = placed.groupBy("column").agg(*(value_at(f(place(q))).alias(f"{q}_{end}") for q in QUARTILES
+                                          for end, f in (("low", F.floor), ("high", F.ceil))))
+    between = {q: F.col(f"{q}_low") + (F.col(f"{q}_high") - F.col(f"{q}_low")) * (place(q) - F.floor(place(q)))
+               for q in QUARTILES}
+    return stats.join(ends, "column", "left").select(
+        "column", "count", "mean", "std", "min", *(c.alias(q) for q, c in between.items()), "max")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:

@@ -19,15 +19,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import day_gap, parse_timestamp
 from ledgerline.functions.text import agency_category, disposition_category, home_city_flag
 from ledgerline.metrics.binary import roc_auc
+from ledgerline.models.boosting import fit_boosted_stumps
 from ledgerline.models.classifiers import (
-    FEATURES,
     assembler,
     fit_logistic_pipeline,
     positive_probability,
@@ -37,7 +36,7 @@ from ledgerline.operators.features import apply_flags, fit_deviation_flags
 from ledgerline.operators.sampling import exact_holdout, exact_sample, split_frames, stratified_folds
 from ledgerline.plans.ticket_prep import KEY, LABEL, SINCE, score_tickets, train_tickets
 from ledgerline.selection.crossval import grid_search
-from ledgerline.session import cut_lineage, new_run_path
+from ledgerline.session import new_run_path
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +52,7 @@ FEATURE_COLUMNS = (MONEY + list(AGENCY_FLAGS) + list(DISPOSITION_FLAGS) + ["time
 RAW_COLUMNS = ["ticket_issued_date", "hearing_date", "agency_name", "disposition",
                "inspector_name", "city"] + MONEY
 INSPECTOR = "inspector"
+INSPECTOR_PREFIX = "compliance_by_inspector_"
 
 
 def labelled_tickets(spark: SparkSession, base: str) -> DataFrame:
@@ -63,7 +63,7 @@ def labelled_tickets(spark: SparkSession, base: str) -> DataFrame:
 def fit_inspector_flags(fit_rows: DataFrame) -> DataFrame:
     """Per lower-cased inspector, deviation flags of the paid (1) and unpaid (0) shares."""
     return fit_deviation_flags(fit_rows, F.lower("inspector_name"), F.col(LABEL), [0, 1],
-                               prefix="compliance_by_inspector_", key_name=INSPECTOR)
+                               prefix=INSPECTOR_PREFIX, key_name=INSPECTOR)
 
 
 def ticket_features(df: DataFrame, inspector_flags: DataFrame) -> DataFrame:
@@ -254,46 +254,10 @@ def ticket_random_forest(spark: SparkSession, base: str, seed: int = 0, trees: i
     return model.transform(test).select(KEY, LABEL, positive_probability().alias("score"))
 
 
-def boosted_stumps(train: DataFrame, test: DataFrame, rounds: int = 50, seed: int = 0,
-                   clip: float = 1e-6, checkpoint_every: int = 5) -> DataFrame:
-    """Real AdaBoost with one-split trees; returns ``test`` with ``score`` = P(class 1).
-
-    Each round fits a weighted stump, adds h = log(p / (1 - p)) / 2 of its class-1 probability
-    p (clipped) to every row's margin, multiplies weights by exp(-y h) with y = +/-1, and
-    renormalises.  Held-out rows ride along with weight 0, so they are scored by every stump
-    without joining models back.  Lineage is cut every few rounds in the shared checkpoint
-    folder, so plans stay small and a lost executor recomputes at most a few rounds.
-    """
-    n = train.count()
-    rows = (train.select(KEY, FEATURES, "label", F.lit(1.0 / n).alias("w"), F.lit(True).alias("__fit"))
-            .unionByName(test.select(KEY, FEATURES, F.lit(0.0).alias("label"), F.lit(0.0).alias("w"),
-                                     F.lit(False).alias("__fit")))
-            .withColumn("margin", F.lit(0.0)))
-    rows = cut_lineage(rows)
-    for r in range(rounds):
-        stump = DecisionTreeClassifier(featuresCol=FEATURES, labelCol="label", weightCol="w",
-                                       maxDepth=1, impurity="gini", seed=seed + r)
-        model = stump.fit(rows.where(F.col("__fit")))
-        p = F.least(F.greatest(positive_probability(), F.lit(clip)), F.lit(1.0 - clip))
-        h = F.lit(0.5) * F.log(p / (F.lit(1.0) - p))
-        y = F.when(F.col("label") > 0.5, 1.0).otherwise(-1.0)
-        scored = model.transform(rows).withColumn("__h", h)
-        rows = scored.select(KEY, FEATURES, "label", "__fit",
-                             (F.col("margin") + F.col("__h")).alias("margin"),
-                             (F.col("w") * F.exp(-y * F.col("__h"))).alias("w"))
-        total = rows.where(F.col("__fit")).agg(F.sum("w")).first()[0]
-        rows = rows.withColumn("w", F.col("w") / F.lit(total))
-        if (r + 1) % checkpoint_every == 0 or r == rounds - 1:
-            rows = cut_lineage(rows)
-    out = rows.where(~F.col("__fit")).select(KEY, (F.lit(1.0) / (F.lit(1.0) + F.exp(-2.0 * F.col("margin"))))
-                                             .alias("score"))
-    return test.select(KEY, LABEL).join(out, KEY)
-
-
 def ticket_adaboost(spark: SparkSession, base: str, seed: int = 0, rounds: int = 50) -> DataFrame:
     """Fifty rounds of boosted stumps on the ticket features; P(class 1) of each held-out ticket."""
     train, test = _split_features(spark, base, seed)
-    return boosted_stumps(train, test, rounds, seed).select(KEY, LABEL, "score")
+    return fit_boosted_stumps(train, rounds=rounds).transform(test).select(KEY, LABEL, "score")
 
 
 def compliance_auc_grid_search(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
@@ -301,16 +265,12 @@ def compliance_auc_grid_search(spark: SparkSession, base: str, seed: int = 0) ->
 
     Inspector flags are learned once from all labelled tickets, as in the feature table.
     """
-    labelled = labelled_tickets(spark, base)
-    flags = fit_inspector_flags(labelled).cache()
-    sample = exact_sample(labelled, KEY, 0.05, seed)
-    feats = ticket_features(sample, flags).withColumn("label", F.col(LABEL).cast("double"))
+    feats = _tuning_features(spark, base, seed)
     grid = [{"C": c, "tol": t} for c in (0.01, 0.1, 1.0, 10.0, 100.0) for t in (1e-2, 1e-4, 1e-6, 1e-8)]
     scores = grid_search(feats, KEY, "label", FEATURE_COLUMNS, grid, metric="auc", k=3, seed=seed)
     return scores.select("C", "tol", F.col("mean_score").alias("mean_auc"), "best")
 
 
-
 def _tuning_features(spark: SparkSession, base: str, seed: int) -> DataFrame:
     labelled = labelled_tickets(spark, base)
     flags = fit_inspector_flags(labelled).cache()
@@ -328,11 +288,12 @@ def ticket_learning_curve(spark: SparkSession, base: str, seed: int = 0) -> Data
 
 
 def ticket_model_comparison(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
-    """Learning curves of logistic, nearest-neighbour (k = 5), approximate kernel and forest
+    """Learning curves of logistic, nearest-neighbour (k = 5), approximate kernel, forest and boosted
     models on the same folds of the 5% tuning sample, by AUC."""
     from ledgerline.selection.crossval import compare_models
-    from ledgerline.selection.fitters import forest_model, kernel_model, logistic_model, neighbour_model
+    from ledgerline.selection.fitters import boosting_model, forest_model, kernel_model, logistic_model, neighbour_model
     feats = _tuning_features(spark, base, seed)
     fits = {"logistic": logistic_model(1.0), "neighbours": neighbour_model(KEY, 5),
-            "kernel": kernel_model(1.0, seed=seed), "forest": forest_model(10, seed)}
+            "kernel": kernel_model(1.0, seed=seed), "forest": forest_model(10, seed),
+            "boosting": boosting_model(50)}
     return compare_models(feats, KEY, "label", FEATURE_COLUMNS, fits, seed=seed)

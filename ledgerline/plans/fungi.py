@@ -68,10 +68,10 @@ def fungi_decision_tree(spark: SparkSession, base: str, seed: int = 0) -> DataFr
 
 
 def fungi_top_features(spark: SparkSession, base: str, seed: int = 0, k: int = 5) -> DataFrame:
-    """The five one-hot features with the largest Gini importance in the fitted tree."""
+    """The five one-hot features with the largest Gini importance in the fitted tree, 0 for those it doesn't use."""
     model, _, names = _tree_split(spark, base, seed)
     imp = model.featureImportances.toArray()
-    ranked = sorted(((float(v), n) for v, n in zip(imp, names) if v > 0), key=lambda t: (-t[0], t[1]))[:k]
+    ranked = sorted(((float(v), n) for v, n in zip(imp, names)), key=lambda t: (-t[0], t[1]))[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (v, n) in enumerate(ranked)],
                                  "rank int, feature string, importance double")
 

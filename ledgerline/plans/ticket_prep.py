@@ -349,8 +349,8 @@ def ticket_csv_round_trip(spark: SparkSession, base: str, target: str | None = N
     """Export both ticket tables as ISO-8859-1 text and load them again, one row per stored row.
 
     Under ``target`` (a new folder under the output root when not given) stand the exports
-    ``train`` and ``score``, and the report ``differences``: per table, the rows loaded and how many
-    of them differ from the stored ones.
+    ``train`` and ``score``, and the report ``differences``: per table, the rows loaded, and how many
+    rows stand only in the export or only in the stored table.
     """
     from ledgerline.session import new_run_path, write_reports
     from ledgerline.sources.exports import as_latin1, read_export, write_export
@@ -361,7 +361,9 @@ def ticket_csv_round_trip(spark: SparkSession, base: str, target: str | None = N
         stored = read_table(spark, base, name)
         write_export(stored, f"{target}/{source}")
         rows = read_export(spark, f"{target}/{source}", stored.schema)
-        different = rows.exceptAll(as_latin1(stored)).agg(F.count("*").alias("different"))
+        latin1 = as_latin1(stored)
+        different = (rows.exceptAll(latin1).select(KEY).union(latin1.exceptAll(rows).select(KEY))
+                     .agg(F.count("*").alias("different")))
         reports.append(rows.agg(F.count("*").alias("rows")).crossJoin(different)
                        .select(F.lit(source).alias("source"), "rows", "different"))
         loaded.append(rows.select(F.lit(source).alias("source"), "*"))

@@ -15,11 +15,14 @@ store; for very large streams run the session with the RocksDB state store provi
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.compliance import RAW_COLUMNS, ComplianceFit, fit_compliance_model, load_fit, save_fit
 from ledgerline.plans.ticket_prep import KEY, SCORE
-from ledgerline.session import checkpoint_root, new_run_path
+from ledgerline.session import output_root
 from ledgerline.sources.schemas import TICKETS_SCORE
 
 
@@ -46,15 +49,32 @@ def read_scores(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).select(KEY, "compliance")
 
 
-def compliance_stream_scoring(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
-    """Fit and keep the compliance model, stream the scoring tickets through it, and return
-    the scores written by the stream (one row per distinct ticket_id)."""
-    fit = fit_compliance_model(spark, base, seed)
-    run = new_run_path(spark, "compliance_stream")
-    save_fit(spark, fit, f"{run}/model")
-    fit = load_fit(spark, f"{run}/model")
+def _stored_fit(spark: SparkSession, path: str) -> ComplianceFit | None:
+    """The fitted model under ``path``, or None if it was never saved in full (its metrics come last)."""
+    try:
+        return load_fit(spark, path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def compliance_stream_scoring(spark: SparkSession, base: str, seed: int = 0, run: str | None = None) -> DataFrame:
+    """Stream the scoring tickets through the compliance model, and return the scores written so far:
+    one row per distinct ticket_id.
+
+    ``run`` names the run; its model, checkpoint and scores stand in a folder of that name under the
+    output root.  A run that was stopped goes on where it was when called again: it keeps its model, and
+    scores only files and tickets that are new.  By default, one run belongs to each ``base`` and
+    ``seed``.  A new name starts afresh, with a model fitted to the training tickets of the day.  Two
+    calls of one run must not overlap.
+    """
+    name = run or hashlib.sha256(f"{base.rstrip('/')}:{seed}".encode()).hexdigest()[:16]
+    folder = f"{output_root(spark)}/compliance_stream/{name}"
+    if _stored_fit(spark, f"{folder}/model") is None:
+        save_fit(spark, fit_compliance_model(spark, base, seed), f"{folder}/model")
     # A stream source can't be a single file, but a pattern can match one, or a folder of files.
-    query = score_stream(spark, fit, f"{base}/{SCORE}.parque[t]", f"{run}/scores",
-                         f"{checkpoint_root(spark)}/streams/{run.rsplit('/', 1)[-1]}")
+    query = score_stream(spark, load_fit(spark, f"{folder}/model"), f"{base}/{SCORE}.parque[t]", f"{folder}/scores",
+                         f"{folder}/checkpoint")
     query.awaitTermination()
-    return read_scores(spark, f"{run}/scores")
+    return read_scores(spark, f"{folder}/scores")

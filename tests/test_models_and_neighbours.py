@@ -231,10 +231,15 @@ def test_forest_and_boosting_quality(spark, sf001):
 def test_mushroom_models(spark, sf001):
     tree = fungi.fungi_decision_tree(spark, sf001)
     acc = tree.select(F.avg((F.col("class") == F.col("predicted")).cast("double"))).first()[0]
-    assert acc >= 0.9
+    assert acc >= 0.95
     svm = fungi.fungi_rbf_svm(spark, sf001)
     acc = svm.select(F.avg((F.col("class") == F.col("predicted")).cast("double"))).first()[0]
-    assert acc >= 0.85
-    top = fungi.fungi_top_features(spark, sf001).collect()
-    imps = [r["importance"] for r in top]
-    assert all(v > 0 for v in imps) and imps == sorted(imps, reverse=True)
+    assert acc >= 0.9
+
+
+def test_five_top_features_even_if_the_tree_uses_fewer(spark, tiny, odd, sf001):
+    for base in (tiny, odd, sf001):
+        top = fungi.fungi_top_features(spark, base).collect()
+        order = [(-r["importance"], r["feature"]) for r in top]
+        assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+        assert order == sorted(set(order)) and all(0 <= r["importance"] <= 1 for r in top)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import compliance
 from ledgerline.streaming.scoring import compliance_stream_scoring, read_scores, score_stream
@@ -45,3 +46,22 @@ def test_every_ticket_is_scored_from_a_file_or_a_folder(spark, tiny):
     ids = spark.read.parquet(f"{tiny}/tickets_score.parquet").select("ticket_id").distinct().count()
     for base in (tiny, scratch):
         assert compliance_stream_scoring(spark, base).select("ticket_id").distinct().count() == ids
+
+
+def test_second_call_scores_only_what_is_new(spark, tiny):
+    """A stopped run keeps its model and scores; only tickets that arrived since are scored."""
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    for table in ("tickets_train", "tickets_score"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").write.parquet(f"{base}/{table}.parquet")
+    first = {r["ticket_id"]: r["compliance"] for r in compliance_stream_scoring(spark, base).collect()}
+    tickets = spark.read.parquet(f"{tiny}/tickets_score.parquet")
+    new = tickets.limit(5).withColumn("ticket_id", F.col("ticket_id") + 10**9)
+    # With other training tickets a new fit would give other scores.
+    spark.read.parquet(f"{tiny}/tickets_train.parquet").limit(400).write.mode("overwrite").parquet(f"{base}/tickets_train.parquet")
+    new.union(tickets.limit(5)).write.mode("append").parquet(f"{base}/tickets_score.parquet")
+    second = compliance_stream_scoring(spark, base)
+    scores = {r["ticket_id"]: r["compliance"] for r in second.collect()}
+    assert second.count() == len(scores) == len(first) + new.select("ticket_id").distinct().count()
+    assert {i: scores[i] for i in first} == first
+    fresh = compliance_stream_scoring(spark, base, run="another")
+    assert fresh.count() == len(scores)

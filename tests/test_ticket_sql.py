@@ -117,17 +117,14 @@ def test_raw_load_lists_unparsed_dates(spark, tmp_path):
 
 def test_csv_round_trip_keeps_every_row(spark, odd, tmp_path):
     """Stored rows come back from the text exports, with odd texts made up for the test."""
-    import shutil
     from collections import Counter
     base = str(tmp_path / "in")
-    shutil.copytree(odd, base)
     train = spark.read.parquet(odd + "/tickets_train.parquet")
     texts = [None, "", "NA", "\\N", "\\E", " a, \"b\" ", "a\nb\r\nc", "x\\n", "\\\\n\n", "caf\u00e9", '"', "007", "\t", "#"]
     odd_rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "ticket_id long, violator_name string")
     rows = train.unionByName(odd_rows, allowMissingColumns=True)
-    rows.write.mode("overwrite").parquet(base + "/tickets_train.parquet2")
-    shutil.move(base + "/tickets_train.parquet", base + "/old.parquet")
-    shutil.move(base + "/tickets_train.parquet2", base + "/tickets_train.parquet")
+    rows.write.parquet(base + "/tickets_train.parquet")
+    spark.read.parquet(odd + "/tickets_score.parquet").write.parquet(base + "/tickets_score.parquet")
     out = str(tmp_path / "out")
     got = prep.ticket_csv_round_trip(spark, base, out)
     want = rows.selectExpr("'train' AS source", "*").unionByName(
@@ -135,3 +132,12 @@ def test_csv_round_trip_keeps_every_row(spark, odd, tmp_path):
     assert got.columns == want.columns
     assert Counter(map(str, got.collect())) == Counter(map(str, want.collect()))
     assert [r["different"] for r in spark.read.parquet(out + "/differences").collect()] == [0, 0]
+
+
+def test_csv_report_counts_lost_rows(spark, odd, tmp_path, monkeypatch):
+    """An export that lost three rows of each table is reported as such."""
+    from ledgerline.sources import exports
+    read = exports.read_export
+    monkeypatch.setattr(exports, "read_export", lambda spark, path, schema: read(spark, path, schema).orderBy("ticket_id").offset(3))
+    prep.ticket_csv_round_trip(spark, odd, str(tmp_path))
+    assert [r["different"] for r in spark.read.parquet(str(tmp_path / "differences")).collect()] == [3, 3]
