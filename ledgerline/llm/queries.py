@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (block_dedup, decontamination, line_templates, near_duplicates, neighbour_graph,
-                            packing, quality, secret_ledger, suffix_repeats, token_counts)
+from ledgerline.llm import (block_dedup, decontamination, language_id, line_templates, near_duplicates, neighbour_graph,
+                            packing, phrases, quality, secret_ledger, suffix_repeats, token_alignment, token_counts)
+from ledgerline.llm.storage import written
 from ledgerline.session import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -23,8 +24,8 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
@@ -37,9 +38,13 @@ def document_repeats(spark: SparkSession, base: str) -> DataFrame:
     return suffix_repeats.repeated_passages(_table(spark, base, "documents"))
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
 def _held_out(doc_id: Column) -> Column:
     """One fold of three is kept for measuring the classifier."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    return _fold(doc_id, 3) == 1
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
@@ -98,3 +103,27 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of every document, and whether it is too long for one training sequence."""
     counts = token_counts.count_tokens(_table(spark, base, "documents"), _tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from four of five folds."""
+    docs = _table(spark, base, "documents")
+    model = language_id.fit_languages(docs, lambda i: _fold(i, 5) != 0)
+    found = language_id.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (_fold(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def language_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = phrases.top_phrases(phrases.collocations(_table(spark, base, "documents")), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def document_token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual the links between their tokens are."""
+    aligned = token_alignment.align_tokens(_table(spark, base, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                           _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = written(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-alignment")
+    return token_alignment.weigh_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
