@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shards import SHARD_BYTES, bucket_bits, one_of, pack, text_bytes, unpack
+from ledgerline.llm.shards import bucket_bits, one_of, pack, text_bytes, unpack
 from ledgerline.llm.storage import written
 from ledgerline.llm.words import Words, mix, split_words, whole_windows, window_hashes
 
 PARTS = 4
+SHARD_BYTES = 4 << 20    # text that one task holds at a time
 BUCKET_BYTES = 4 << 20   # text whose phrases one task counts
 NO_LANGUAGE = "und"
 SCALE = 1_000_000
@@ -63,8 +64,8 @@ class _Phrases:
             first, second = window_hashes(words.hash, size), window_hashes(mix(words.hash ^ _OTHER), size)
             salt = own[:len(first)]
             out.key.append(mix(first ^ salt) & ~_LENGTH_BITS | np.uint64(size))
-            out.bucket.append((mix(second ^ salt) >> np.uint64(64 - bits)).astype(np.int64) if bits else
-                              np.zeros(len(first), np.int64))
+            out.bucket.append((mix(second ^ salt) >> np.uint64(64 - bits)).astype(np.int32) if bits else
+                              np.zeros(len(first), np.int32))
             out.whole.append(whole_windows(piece, size))
         return out
 
@@ -142,28 +143,32 @@ def _spell(longest: int, bits: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def spell(asked: pa.Table, docs: pa.Table) -> pa.Table:
         if not asked.num_rows or not docs.num_rows:
             return _SPELT.empty_table()
-        wanted = np.sort(asked["key"].to_numpy().astype(np.int64).view(np.uint64))
-        pairs = set(zip(asked["key"].to_pylist(), asked["bucket"].to_pylist()))
+        asked = asked.sort_by("key")
+        wanted = asked["key"].to_numpy()
         tongue = docs["tongue"].to_numpy().astype(np.int64)
-        langs = docs["lang"].to_pylist()
         found = _Phrases.of(docs["text"].combine_chunks(), tongue.view(np.uint64), longest, bits)
         words, out = found.words, []
-        data, start, end = words.data.tobytes(), words.start.tolist(), words.end.tolist()
-        signed = [k.view(np.int64) for k in found.key]
+        keys = [k.view(np.int64) for k in found.key]
         for size in range(2, longest + 1):
-            at = np.flatnonzero(found.whole[size - 1] & one_of(found.key[size - 1], wanted))
-            at = at[np.unique(signed[size - 1][at], return_index=True)[1]]
-            for i in at.tolist():
-                name = int(signed[size - 1][i]), int(found.bucket[size - 1][i])
-                if name not in pairs:
-                    continue
-                parts = [{"start": s, "length": n, "bucket": int(found.bucket[n - 1][i + s]), "key": int(signed[n - 1][i + s])}
-                         for n in range(1, size) for s in range(size - n + 1) if n > 1 or s in (0, size - 1)]
-                row = words.row[i]
-                phrase = b" ".join(data[start[j]:end[j]] for j in range(i, i + size))
-                out.append({"lang": langs[row], "tongue": int(tongue[row]), "phrase": phrase.decode(), "size": size,
-                            "bucket": name[1], "key": name[0], "parts": parts})
-        return pa.Table.from_pylist(out, _SPELT)
+            key, bucket = keys[size - 1], found.bucket[size - 1]
+            at = np.flatnonzero(found.whole[size - 1])
+            at = at[one_of(key[at], wanted)]
+            # A phrase of another bucket may have the same key.
+            at = at[asked["bucket"].to_numpy()[np.searchsorted(wanted, key[at])] == bucket[at]]
+            at = at[np.unique(key[at], return_index=True)[1]]
+            parts = [(s, n) for n in range(1, size) for s in range(size - n + 1) if n > 1 or s in (0, size - 1)]
+            inner = pa.StructArray.from_arrays(
+                [pa.array(np.tile(np.array([p[i] for p in parts], np.int32), len(at))) for i in (0, 1)]
+                + [pa.array(np.stack([table[n - 1][at + s] for s, n in parts], axis=1).ravel()) for table in (found.bucket, keys)],
+                ["start", "length", "bucket", "key"])
+            row = words.row[at]
+            spelt = [b" ".join(words.data[a:b].tobytes() for a, b in zip(starts, ends)).decode() for starts, ends in
+                     zip(*(np.stack([x[at + i] for i in range(size)], axis=1).tolist() for x in (words.start, words.end)))]
+            out.append(pa.Table.from_arrays(
+                [docs["lang"].take(pa.array(row)).combine_chunks(), pa.array(tongue[row]), pa.array(spelt, pa.string()),
+                 pa.array(np.full(len(at), size, np.int32)), pa.array(bucket[at]), pa.array(key[at]),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * len(parts)), inner)], schema=_SPELT))
+        return pa.concat_tables(out)
     return spell
 
 

@@ -9,13 +9,22 @@ from pyspark.sql import DataFrame
 from ledgerline.session import checkpoint_root
 
 
+# Spark then drops a query's shuffle files when it has ended, not when its plan is garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows of ``df``, stored once under ``spark.checkpoint.dir`` and read from there.
 
     Later steps start at the stored table: they neither repeat the work before it nor depend on
-    executors that did it.
+    executors that did it.  So the shuffle files behind it are dropped at once.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

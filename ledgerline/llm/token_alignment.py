@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from ledgerline.llm.shards import pack, unpack
 from ledgerline.llm.words import row_slices
 
-MOST_WORDS = 400_000     # words that a task remembers at a time
+MOST_WORDS = 250_000     # words that a task remembers at a time
 CHUNK_BYTES = 1 << 16    # text of new words that is aligned at a time
 
 _WORD_END = re.compile(r"(?<=\S)(?= )")
@@ -210,10 +210,14 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = batch["block"].to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
         for a, b in zip(cuts, cuts[1:]):
-            links = [unpack(x, np.uint64) for x in batch["links"].slice(a, b - a).to_pylist() if x]
-            pair, n = np.unique(np.concatenate(links), return_counts=True) if links else (np.zeros(0, np.uint64),) * 2
+            pair, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            for i in range(a, b, 500):
+                links = [unpack(x, np.uint64) for x in batch["links"].slice(i, min(500, b - i)).to_pylist() if x]
+                more, times = np.unique(np.concatenate(links), return_counts=True) if links else (pair[:0], n[:0])
+                pair, entry = np.unique(np.concatenate([pair, more]), return_inverse=True)
+                n = np.bincount(entry, weights=np.concatenate([n, times]), minlength=len(pair)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pair), blocks[a] if b > a else 0)), pa.array(pair.view(np.int64)),
-                                              pa.array(n.astype(np.int64))], ["block", "pair", "n"])
+                                              pa.array(n)], ["block", "pair", "n"])
 
 
 def _weigh(counts: pa.Table, docs: pa.Table) -> pa.Table:
