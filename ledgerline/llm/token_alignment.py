@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerline.llm.shards import pack, unpack
+from ledgerline.llm.storage import written
 from ledgerline.llm.words import row_slices
 
-MOST_WORDS = 250_000     # words that a task remembers at a time
+MOST_WORDS = 200_000     # words that a task remembers at a time
 CHUNK_BYTES = 1 << 16    # text of new words that is aligned at a time
 
 _WORD_END = re.compile(r"(?<=\S)(?= )")
@@ -170,11 +170,6 @@ class _Aligner:
             yield *counts, ";".join([self.texts[i] for i in at[a:b]]), pack(np.sort(links))
 
 
-@lru_cache(maxsize=1)
-def _aligner(first: str, second: bytes) -> _Aligner:
-    return _Aligner(first, second)
-
-
 def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with the groups of tokens that two tokenizers cut its text into.
 
@@ -189,7 +184,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, id_col: str = "doc_id
         definitions = a.read(), b.read()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(*definitions)
+        aligner = _Aligner(*definitions)
         for batch in batches:
             block = int.from_bytes(os.urandom(8), "little", signed=True)
             for a, n in row_slices(batch["text"]):
@@ -241,7 +236,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     a document's links; ``n_best`` is the number of links whose pair is the most frequent of its token of B, ties
     included.  A block sends each different pair once.
     """
-    pairs = aligned.select("block", "links").mapInArrow(_pairs, "block long, pair long, n long")
+    pairs = written(aligned.select("block", "links").mapInArrow(_pairs, "block long, pair long, n long"), "token-links")
     totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
     token = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
     most = totals.groupBy(token.alias("b")).agg(F.max("total").alias("most"))   # one row per token of B at most
