@@ -105,17 +105,19 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     ``prior`` is the share of good texts among the unlabelled.  Where the estimated risk on bad
     texts falls below zero, a step goes the other way, which undoes the overfit behind it.
     """
-    both = np.vstack([good, unlabelled])
-    center, scale = both.mean(0), both.std(0) + 1e-3
-    g, u = (np.clip((x - center) / scale, -8, 8) for x in (good, unlabelled))
-    w, moment, speed = np.zeros(both.shape[1] + 1), 0.0, 0.0
+    rows = len(good) + len(unlabelled)
+    center = sum(x.sum(0, dtype=float) for x in (good, unlabelled)) / rows
+    spread = sum(np.einsum("ij,ij->j", x, x, dtype=float) for x in (good, unlabelled)) / rows - center ** 2
+    scale = np.sqrt(np.maximum(spread, 0)) + 1e-3
+    g, u = (np.clip((x - center.astype(x.dtype)) / scale.astype(x.dtype), -8, 8) for x in (good, unlabelled))
+    w, moment, speed = np.zeros(good.shape[1] + 1), 0.0, 0.0
     w[-1] = np.log(prior / (1 - prior))
 
     def slope(x: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        return np.append(residual @ x, residual.sum()) / len(x)
+        return np.append(residual.astype(x.dtype) @ x, residual.sum()) / len(x)
 
     for step in range(1, steps + 1):
-        zg, zu = g @ w[:-1] + w[-1], u @ w[:-1] + w[-1]
+        zg, zu = (x @ w[:-1].astype(x.dtype) + w[-1] for x in (g, u))
         pg, pu = 1 / (1 + np.exp(-np.clip(zg, -30, 30))), 1 / (1 + np.exp(-np.clip(zu, -30, 30)))
         bad_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zg).mean()
         bad_slope = slope(u, pu) - prior * slope(g, pg)
@@ -143,7 +145,7 @@ def _sampled(texts: DataFrame, rows: int, most: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["features"])
 
     found = texts.select("text").mapInArrow(measure, "features binary").toArrow()["features"].to_pylist()
-    return np.frombuffer(b"".join(found), dtype=np.float32).astype(float).reshape(-1, FEATURES)
+    return np.frombuffer(b"".join(found), dtype=np.float32).reshape(-1, FEATURES)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Callable[[Column], Column], sample_rows: int = 10_000,
