@@ -3,7 +3,7 @@
 A neighbour's neighbour is likely a neighbour.  Starting from rough lists, each round lets every
 vector introduce those on its list, and those that list it, to each other, and keeps the best that
 each has met.  A query then walks greedily through the graph: it looks at the neighbours of the
-best vectors found so far until nothing better turns up or the rounds are over.
+best vectors found so far until hardly anything better turns up.
 
 Work is dealt by shards of vectors.  A shard is sent each vector it needs once, however many of
 its lists name it.
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import written
 
 LIST_LENGTH = 40        # neighbours that a vector keeps; as many that list it take part in a round
-BUILD_ROUNDS = 4
-SEARCH_ROUNDS = 3
-SEARCH_WIDTH = 120      # vectors whose neighbours a query looks at
+SETTLED = 0.02          # rounds end when less than this share of the entries is new
+SEARCH_WIDTH = 120      # vectors whose neighbours a query looks at, for tables of up to ``_WIDTH_NODES``;
+_WIDTH_NODES = 25_000   # it grows with the square root of larger ones
 _INTRODUCED = 12        # best new acquaintances of a vector from one introduction
 _SHARD_NODES = 4_000
 _CELL_NODES = 1_000
@@ -105,8 +105,8 @@ def _merge_lists(table: pa.Table) -> pa.Table:
     return _best(*_pairs(table), LIST_LENGTH)
 
 
-def _visit(lists: pa.Table, needed: pa.Table) -> pa.Table:
-    """Scores all members of a query's lists in double precision and keeps the best."""
+def _visit(lists: pa.Table, needed: pa.Table, width: int) -> pa.Table:
+    """Scores all members of a query's lists in double precision and keeps the best ``width``."""
     order = np.argsort(needed["id"].to_numpy())
     ids, v = needed["id"].to_numpy()[order], _vectors(needed)[order].astype(np.float64)
     node, members = lists["node"].to_numpy(), lists["members"].combine_chunks()
@@ -116,7 +116,7 @@ def _visit(lists: pa.Table, needed: pa.Table) -> pa.Table:
     at = np.searchsorted(ids, pairs)
     scores = np.concatenate([np.einsum("ij,ij->i", v[at[0, i:i + 100_000]], v[at[1, i:i + 100_000]])
                              for i in range(0, at.shape[1], 100_000)] or [np.zeros(0)])
-    return _best(pairs[0], pairs[1], scores, SEARCH_WIDTH)
+    return _best(pairs[0], pairs[1], scores, width)
 
 
 def _shard(column: str, shards: int):
@@ -140,6 +140,16 @@ def _with_callers(graph: DataFrame) -> DataFrame:
             .select("node", F.array_union("ids", F.coalesce("callers", F.array().cast("array<long>"))).alias("members")))
 
 
+def _settled(before: DataFrame, after: DataFrame, most: int) -> bool:
+    """Whether the first ``most`` entries of the lists are nearly those of the round before."""
+    old = before.select("node", F.slice("ids", 1, most).alias("old"))
+    new = F.slice("ids", 1, most)
+    seen = after.join(old, "node", "left").agg(
+        F.sum(F.size(F.array_except(new, F.coalesce("old", F.array().cast("array<long>"))))).alias("new"),
+        F.sum(F.size(new)).alias("all")).first()
+    return not seen["all"] or seen["new"] < SETTLED * seen["all"]
+
+
 def build_graph(vectors: DataFrame, seed: int = 7) -> DataFrame:
     """(node, ids, scores): the neighbour lists of all rows (id, vector), which must be distinct."""
     count = vectors.count()
@@ -170,7 +180,7 @@ def build_graph(vectors: DataFrame, seed: int = 7) -> DataFrame:
         return written(by_shard.applyInArrow(_merge_lists, _LISTS), "graph")
 
     graph = merged(rough)
-    for _ in range(BUILD_ROUNDS):
+    while True:
         lists = _with_callers(graph).withColumn("shard", _shard("node", shards))
         full = F.size("scores") >= LIST_LENGTH
         worst = graph.select(F.col("node").alias("id"), F.when(full, F.array_min("scores")).otherwise(
@@ -178,24 +188,32 @@ def build_graph(vectors: DataFrame, seed: int = 7) -> DataFrame:
         known = vectors.join(worst, "id", "left").fillna(float("-inf"), ["worst"])
         met = (lists.groupBy("shard").cogroup(_needed(lists, known).groupBy("to"))
                .applyInArrow(_introduce, _LISTS))
-        graph = merged(graph.union(met))
-    return graph
+        before, graph = graph, merged(graph.union(met))
+        if _settled(before, graph, LIST_LENGTH):
+            return graph
 
 
-def search_graph(vectors: DataFrame, graph: DataFrame, queries: DataFrame) -> DataFrame:
-    """(node, ids, scores): the best found for each query, a row (node) that names one of the vectors."""
-    count = queries.count()
-    shards = max(1, math.ceil(count / (_SHARD_NODES // 10)))
+def search_graph(vectors: DataFrame, graph: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """(node, ids, scores): the best found for each query, a row (node) that names one of the vectors.
+
+    A search looks at the neighbours of the best vectors it has found, and ends when the ``k`` best
+    hardly change any more.
+    """
+    width = math.ceil(SEARCH_WIDTH * max(1.0, math.sqrt(vectors.count() / _WIDTH_NODES)))
+    # A query's share of a task grows with its width.
+    shards = max(1, math.ceil(queries.count() * width / (_SHARD_NODES // 10 * SEARCH_WIDTH)))
     steps = written(_with_callers(graph), "steps")
     found = graph.join(queries, "node", "left_semi")
-    for _ in range(SEARCH_ROUNDS):
+    while True:
         around = (found.select("node", F.explode("ids").alias("via"))
                   .join(steps.select(F.col("node").alias("via"), "members"), "via").select("node", "members"))
         lists = (around.union(found.select("node", F.col("ids").alias("members")))
                  .withColumn("shard", _shard("node", shards)))
-        found = written(lists.groupBy("shard").cogroup(_needed(lists, vectors).groupBy("to"))
-                        .applyInArrow(_visit, _LISTS), "found")
-    return found
+        before, found = found, written(
+            lists.groupBy("shard").cogroup(_needed(lists, vectors).groupBy("to")).applyInArrow(
+                lambda a, b: _visit(a, b, width), _LISTS), "found")
+        if _settled(before, found, k):
+            return found
 
 
 def nearest_neighbours(table: DataFrame, is_query, k: int = 20, id_col: str = "vec_id",
@@ -216,7 +234,7 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 20, id_col: str = "v
                      .select("node", "id", F.expr("aggregate(vector, 0D, (s, x) -> s + double(x) * double(x))")
                              .alias("own")), "members")
     asked = member.where(is_query(F.col("id")))
-    found = search_graph(nodes, build_graph(nodes), asked.select("node").distinct())
+    found = search_graph(nodes, build_graph(nodes), asked.select("node").distinct(), k)
 
     # Of equal vectors only the k + 1 smallest ids can be among the k nearest.
     by_id = Window.partitionBy("node").orderBy("id")
