@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import written
 
 LEADING_TOKENS = 3
-_LEAF_LINES = 2_000        # distinct lines of a leaf that are compared at first; then their templates are
+_LEAF_LINES = 2_000        # distinct lines that one task compares
+_MERGE_ROUNDS = 8          # meetings of the templates of a crowded leaf, each by two other places in the line
 
 
 def _masked(line: Column) -> Column:
@@ -43,6 +44,34 @@ def _templates(table: pa.Table, agreement: float) -> pa.Table:
     return pa.table({"line": lines, "template": [lines[t] for t in template]})
 
 
+def _merged(heads: DataFrame, agreement: float) -> DataFrame:
+    """(template, merged): the template that each of ``heads`` (leaf, line) ends up in; both as hashes.
+
+    Lines of one template agree in most places.  In each round, heads meet that have the same tokens at
+    two places, chosen anew for each round and leaf, so nobody compares all heads of a leaf.
+    """
+    mapping = heads.select(F.xxhash64("line").alias("template"), F.xxhash64("line").alias("merged"))
+    if heads.isEmpty():
+        return mapping
+    for r in range(_MERGE_ROUNDS):
+        tokens = F.split("line", " ")
+        two = [F.get(tokens, F.pmod(F.xxhash64("leaf", F.lit(2 * r + i)), F.size(tokens)).cast("int")) for i in (0, 1)]
+        met = heads.withColumn("group", F.xxhash64("leaf", *two))
+        sizes = met.groupBy("group").agg(F.ceil(F.count("*") / _LEAF_LINES).alias("blocks"))
+        dealt = met.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("line", F.lit(r)), "blocks"))
+
+        def by_template(table: pa.Table) -> pa.Table:
+            return _templates(table, agreement).append_column("leaf", table["leaf"])
+
+        out = written(dealt.select("leaf", "line", "group", "block").groupBy("group", "block").applyInArrow(
+            by_template, "line string, template string, leaf long"), "merged-heads")
+        moved = out.where("line <> template").select(F.xxhash64("line").alias("merged"), F.xxhash64("template").alias("next"))
+        mapping = written(mapping.join(moved, "merged", "left").select("template", F.coalesce("next", "merged").alias("merged")),
+                          "merged-templates")
+        heads = out.where("line = template").select("leaf", "line")
+    return mapping
+
+
 def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float = 0.7, least_tokens: int = 3,
                          most_lost: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, the text without lines whose template recurs in ``least_docs`` documents.
@@ -67,7 +96,7 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
     candidates = written(placed.join(busy, "leaf", "left_semi")
                          .select("doc", "text_key", "place", "line", "long", F.xxhash64("line").alias("line_key")), "lines")
 
-    # Crowded leaves are dealt out in blocks, and the templates of all blocks are then merged alike.
+    # Crowded leaves are dealt out in blocks, and the templates of the blocks then meet.
     distinct = candidates.where("long").select("line").distinct().withColumn("leaf", leaf(LEADING_TOKENS))
     crowded = (distinct.groupBy("leaf").agg(F.ceil(F.count("*") / _LEAF_LINES).alias("blocks"))
                .where(F.col("blocks") > 1))
@@ -82,9 +111,7 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 10, agreement: float
         by_template, "line string, template string, leaf long, block long").select(
         F.xxhash64("line").alias("line_key"), F.xxhash64("template").alias("template"), "leaf",
         F.when((F.col("block") >= 0) & (F.col("line") == F.col("template")), F.col("line")).alias("head")), "blocks")
-    merged = (first.where("head is not null").select("leaf", F.col("head").alias("line")).groupBy("leaf")
-              .applyInArrow(lambda t: _templates(t, agreement), "line string, template string")
-              .select(F.xxhash64("line").alias("template"), F.xxhash64("template").alias("merged")))
+    merged = _merged(first.where("head is not null").select("leaf", F.col("head").alias("line")), agreement)
     templates = first.join(merged, "template", "left").select(
         "line_key", F.coalesce("merged", "template").alias("template"))
 

@@ -59,3 +59,22 @@ def test_boilerplate_around_one_long_paragraph(spark):
 
 def test_empty_table(spark):
     assert lt.drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_task_compares_a_whole_crowded_leaf(spark, monkeypatch, tmp_path):
+    """1500 unlike lines and one template share a leaf; no group is larger than the limit allows by chance."""
+    monkeypatch.setattr(lt, "_LEAF_LINES", 100)
+    compare = lt._templates
+
+    def counted(table, agreement):
+        (tmp_path / f"{len(set(table['line'].to_pylist()))}-{id(table)}").touch()
+        return compare(table, agreement)
+
+    monkeypatch.setattr(lt, "_templates", counted)
+    word = lambda *x: "".join(chr(97 + n) for n in x)
+    rows = [(i, f"the same start {word(i % 26, i // 26 % 26, 1)} {word(i % 25, i % 24, 2)} {word(i % 23, i % 21, 3)} {word(i % 19, i % 17, 4)}\n"
+                f"the same start for {word(i % 26, i // 26 % 26, i // 676)} at home") for i in range(1500)]
+    out = lt.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in out if "at home" in r.text] == [0] and all(r.text.startswith("the same start") for r in out)
+    sizes = [int(f.name.split("-")[0]) for f in tmp_path.iterdir()]
+    assert len(sizes) > 10 and max(sizes) < 200
