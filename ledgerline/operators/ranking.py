@@ -115,3 +115,18 @@ def ordered_totals(df: DataFrame, order: Sequence[Column], values: dict[str, Col
     summed = ranged.withColumns({n: F.sum(f"__v_{n}").over(running) for n in values})
     return summed.join(F.broadcast(offsets), part).select(
         *df.columns, *((F.col(n) + F.col(f"__o_{n}")).alias(n) for n in values))
+
+
+def consecutive_groups(df: DataFrame, order: Sequence[Column], groups: int, name: str = "group",
+                       rows_per_part: int = 1_000_000) -> DataFrame:
+    """Cut the rows, in the given order, into ``groups`` groups (from 1) whose sizes differ by at most one.
+
+    Larger groups come first.  With fewer rows than groups, the last groups stay empty.
+    """
+    ranked = ordered_totals(df, order, {"__rank": F.lit(1).cast("long")}, rows_per_part)
+    size, larger = divmod(ranked.count(), groups)
+    place = F.col("__rank") - 1
+    in_larger = larger * (size + 1)
+    number = F.when(place < in_larger, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - in_larger) / max(size, 1)))
+    return ranked.withColumn(name, (number + 1).cast("int")).drop("__rank")

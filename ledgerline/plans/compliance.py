@@ -181,7 +181,8 @@ class ComplianceFit:
         return self.model.transform(feats).select(KEY, positive_probability().alias(LABEL))
 
 
-def _split_labelled(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame, DataFrame]:
+def split_labelled(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """(fitting, held-out) labelled tickets with their raw feature columns, 75/25."""
     labelled = labelled_tickets(spark, base)
     return split_frames(exact_holdout(labelled, KEY, 0.25, seed))
 
@@ -190,7 +191,7 @@ def fit_compliance_model(spark: SparkSession, base: str, seed: int = 0, C: float
                          tol: float = 1e-4) -> ComplianceFit:
     """Split labelled tickets 75/25, learn inspector flags and an L2 logistic model (C = 0.01)
     on the 75%, and measure AUC on the held-out 25%."""
-    fit_rows, held = _split_labelled(spark, base, seed)
+    fit_rows, held = split_labelled(spark, base, seed)
     fit_rows = fit_rows.cache()
     n_fit = fit_rows.count()
     # One row per inspector; cached because every scoring pass joins it.
@@ -238,7 +239,7 @@ def compliance_scoring(spark: SparkSession, base: str, seed: int = 0) -> DataFra
 
 
 def _split_features(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame, DataFrame]:
-    fit_rows, held = _split_labelled(spark, base, seed)
+    fit_rows, held = split_labelled(spark, base, seed)
     flags = fit_inspector_flags(fit_rows).cache()
     prep = assembler(FEATURE_COLUMNS)
     train = prep.transform(ticket_features(fit_rows, flags)).withColumn("label", F.col(LABEL).cast("double"))

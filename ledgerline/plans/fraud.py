@@ -8,7 +8,7 @@ determined by the table; ``fraud_detection_study`` supplies model probabilities
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.metrics.binary import (
@@ -255,3 +255,47 @@ def fraud_kernel_confusion_matrix(spark: SparkSession, base: str, seed: int = 0,
         threshold = clf.transform(train).approxQuantile("margin", [1.0 - (stats["rate"] or 0.0)], 1e-4)[0]
     scored = clf.transform(test).withColumn("pred", apply_threshold("margin", threshold))
     return confusion_matrix(spark, scored, LABEL, "pred")
+
+
+def fraud_model_report(spark: SparkSession, base: str, seed: int = 0, target: str | None = None) -> DataFrame:
+    """A majority baseline, the logistic model and a kernel classifier on the held-out payments, one row each.
+
+    The baseline always predicts the commonest training class.  The logistic model predicts fraud above
+    a probability of 0.5, the kernel classifier (C = 1, width 1 / features) above a margin of 0.  Under
+    ``target`` (a new folder under the output root when not given) stand each fitted model's
+    ``<model>_scores``, ``<model>_roc_curve`` and ``<model>_pr_curve``, and ``recall_grid``.
+    """
+    target = target or new_run_path(spark, "fraud_models")
+    train, test = fraud_split(spark, base, seed)
+    logistic = fit_logistic_pipeline(train, CARD_FEATURES, "label", C=1.0, penalty="l2")
+    kernel = fit_kernel_classifier(train, CARD_FEATURES, "label", C=1.0, seed=seed)
+    write_reports({
+        "logistic_scores": logistic.transform(test).select(KEY, LABEL, positive_probability().alias("score")),
+        "kernel_scores": kernel.transform(test).select(KEY, LABEL, F.col("margin").alias("score")),
+        "recall_grid": fraud_recall_grid_search(spark, base, seed)}, target)
+    scores = {name: spark.read.parquet(f"{target}/{name}_scores") for name in ("logistic", "kernel")}
+    write_reports({f"{name}_{curve.__name__}": curve(rows, LABEL, "score")
+                   for name, rows in scores.items() for curve in (roc_curve, pr_curve)}, target)
+    commonest = majority_class(train, LABEL).first()["predicted"]
+    baseline = scores["logistic"].withColumn("score", F.lit(float(commonest)))
+    reports = [_model_row("majority", baseline, 0.5, roc_curve(baseline, LABEL, "score"), pr_curve(baseline, LABEL, "score"))]
+    for name, threshold in (("logistic", 0.5), ("kernel", 0.0)):
+        roc, pr = (spark.read.parquet(f"{target}/{name}_{curve}_curve") for curve in ("roc", "pr"))
+        reports.append(_model_row(name, scores[name], threshold, roc, pr))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def _model_row(model: str, scored: DataFrame, threshold: float, roc: DataFrame, pr: DataFrame) -> DataFrame:
+    """One row: counts and rates at the threshold, and what the curves give; the latter null if a class is absent."""
+    fraud, flagged = F.col(LABEL) == 1, F.col("score") > threshold
+    counts = scored.agg(F.count("*").alias("n"), F.count_if(~fraud & ~flagged).alias("tn"), F.count_if(~fraud & flagged).alias("fp"),
+                        F.count_if(fraud & ~flagged).alias("fn"), F.count_if(fraud & flagged).alias("tp"))
+
+    def rate(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.expr(part), F.expr(whole)), F.lit(0.0))
+
+    both = F.expr("tp + fn > 0 and tn + fp > 0")
+    joined = counts.crossJoin(roc_auc(scored, LABEL, "score")).crossJoin(operating_points(roc, pr))   # one row each
+    return joined.select(F.lit(model).alias("model"), "n", "tn", "fp", "fn", "tp", rate("tn + tp", "n").alias("accuracy"),
+                         rate("tp", "tp + fn").alias("recall"), rate("tp", "tp + fp").alias("precision"),
+                         *(F.when(both, F.col(c)).alias(c) for c in ("auc", "recall_at_precision", "tpr_at_fpr")))

@@ -1,4 +1,6 @@
-"""How far the ticket payment model can be trusted: on years it hasn't seen, and feature by feature."""
+"""How far the ticket payment model can be trusted: on years it hasn't seen, by the chances it gives, feature
+by feature, and for each ticket that it scores.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +14,11 @@ from ledgerline.metrics.binary import roc_auc
 from ledgerline.models.classifiers import fit_logistic_pipeline, positive_probability
 from ledgerline.operators.features import class_counts, deviation_flags
 from ledgerline.operators.profile import number_counts
-from ledgerline.operators.ranking import running_totals
-from ledgerline.plans.compliance import (FEATURE_COLUMNS, INSPECTOR, INSPECTOR_PREFIX, compliance_feature_frames,
-                                         labelled_tickets, ticket_features)
-from ledgerline.plans.ticket_prep import LABEL
+from ledgerline.operators.ranking import consecutive_groups, running_totals
+from ledgerline.plans.compliance import (AGENCY_FLAGS, DISPOSITION_FLAGS, FEATURE_COLUMNS, INSPECTOR, INSPECTOR_FLAGS,
+                                         INSPECTOR_PREFIX, MONEY, RAW_COLUMNS, compliance_feature_frames,
+                                         fit_compliance_model, labelled_tickets, split_labelled, ticket_features)
+from ledgerline.plans.ticket_prep import KEY, LABEL, score_tickets
 from ledgerline.session import cut_lineage
 
 
@@ -82,3 +85,40 @@ def compliance_feature_report(spark: SparkSession, base: str) -> DataFrame:
     """Drift and separating power of each of the payment model's 18 features."""
     train, score = compliance_feature_frames(spark, base)
     return feature_report(train, score, FEATURE_COLUMNS, LABEL)
+
+
+def compliance_calibration(spark: SparkSession, base: str, seed: int = 0, groups: int = 10) -> DataFrame:
+    """Held-out tickets in ten groups by their predicted chance of payment, with the share that was paid."""
+    fit = fit_compliance_model(spark, base, seed)
+    _, held = split_labelled(spark, base, seed)
+    scored = fit.model.transform(ticket_features(held, fit.inspector_flags)).select(KEY, LABEL, positive_probability().alias("score"))
+    return (consecutive_groups(scored, [F.asc("score"), F.asc(KEY)], groups, "score_group")
+            .groupBy("score_group").agg(
+                F.count("*").alias("n"), F.min("score").alias("min_score"), F.avg("score").alias("mean_score"),
+                F.max("score").alias("max_score"), F.avg(LABEL).alias("paid_share")))
+
+
+# Features that depend on each other are explained together.
+REASONS = {"amount": MONEY, "agency": list(AGENCY_FLAGS), "disposition": list(DISPOSITION_FLAGS), "hearing": ["time_gap"],
+           "inspector": INSPECTOR_FLAGS, "city": ["from_home_city"]}
+
+
+def compliance_score_reasons(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """For every scoring ticket: its chance of payment, and what each group of features adds to its log-odds.
+
+    Effects are measured from ``base``, the log-odds of a ticket that is average in all features;
+    ``main_reason`` names the group with the largest one.
+    """
+    fit = fit_compliance_model(spark, base, seed)
+    fitted, _ = split_labelled(spark, base, seed)
+    means = ticket_features(fitted, fit.inspector_flags).agg(*(F.avg(c).alias(c) for c in FEATURE_COLUMNS)).first()
+    model = fit.model.stages[-1]
+    weights = dict(zip(FEATURE_COLUMNS, map(float, model.coefficients)))
+    average = float(model.intercept) + sum(weights[c] * means[c] for c in FEATURE_COLUMNS)
+    effects = {name: sum((F.lit(weights[c]) * (F.col(c) - F.lit(means[c])) for c in columns), F.lit(0.0))
+               for name, columns in REASONS.items()}
+    scored = fit.model.transform(ticket_features(score_tickets(spark, base, RAW_COLUMNS), fit.inspector_flags)).select(
+        KEY, positive_probability().alias(LABEL), F.lit(average).alias("base"),
+        *(effect.alias(f"{name}_effect") for name, effect in effects.items()))
+    largest = F.array_min(F.array(*(F.struct((-F.abs(f"{name}_effect")).alias("size"), F.lit(name).alias("name")) for name in REASONS)))
+    return scored.withColumn("main_reason", largest["name"])
