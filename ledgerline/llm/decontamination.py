@@ -38,15 +38,16 @@ def _seeds(words: Column) -> Column:
     return F.when(F.size(words) >= _SPAN, F.flatten(F.transform(F.array(hashes), at_places)))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6,
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.6, least_stretch: int = 20,
                        id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id",
                        item_text: str = "text") -> DataFrame:
-    """(``doc_id``, ``item_id``, ``matched``, ``item_words``) of every text that holds an item.
+    """(``doc_id``, ``item_id``, ``matched``, ``item_words``, ``stretch``) of every text that quotes an item.
 
-    A text holds an item if at least ``least_share`` of the item's words stand in it in place.
-    Case and punctuation do not count.  Items of fewer than 8 words are too short to tell a copy
-    from chance and are not looked for; null and empty texts hold nothing.  Every row of a
-    repeated text or id is reported.  Other columns are not read.
+    A text quotes an item if at least ``least_share`` of the item's words stand in it in place, or if
+    a stretch around a hit scores ``least_stretch`` or more: 1 for each word in place, less 4 for each
+    other one.  So half of a long item counts too.  Case and punctuation do not count.  Items of fewer
+    than 8 words are too short to tell a copy from chance and are not looked for; null and empty texts
+    hold nothing.  Every row of a repeated text or id is reported.  Other columns are not read.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(item_text)).alias("item")).distinct()
     seeds = items.select("item_id", F.posexplode(_seeds(F.col("item"))).alias("at", "seed")).select(
@@ -62,14 +63,34 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
                .select("text_key", "item_id",
                        (F.floor(F.col("at") / len(MASKS)).cast("int") - F.col("item_at")).alias("offset"))
                .groupBy("text_key", "item_id").agg(F.collect_set("offset").alias("offsets")))
+    # All items of a text are compared in one row, so that the text travels once.
+    wanted = (offsets.join(items, "item_id")
+              .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "item", "offsets")).alias("wanted")))
 
-    laid = (texts.join(offsets, "text_key").join(items, "item_id")
-            .select("doc_id", "item_id", "item", "offsets", F.array(_words(F.col("text"))).alias("words")))
-    in_place = F.flatten(F.transform("words", lambda words: F.filter(
-        F.sequence(F.lit(0), F.size("item") - 1),
-        lambda i: F.exists("offsets", lambda o: F.get(words, i + o) == F.get("item", i)))))
-    return (laid.select("doc_id", "item_id", F.size(in_place).alias("matched"), F.size("item").alias("item_words"))
-            .where(F.col("matched") >= least_share * F.col("item_words")))
+    def compare(words: Column, want: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(want["item"]) - 1)
+
+        def in_place(i: Column, offset: Column) -> Column:
+            return F.coalesce(F.get(words, i + offset) == F.get(want["item"], i), F.lit(False))
+
+        def stretch(offset: Column) -> Column:
+            none = F.struct(F.lit(0).alias("here"), F.lit(0).alias("best"))
+
+            def extend(so_far: Column, i: Column) -> Column:
+                here = F.greatest(F.lit(0), so_far["here"] + F.when(in_place(i, offset), 1).otherwise(-4))
+                return F.struct(here.alias("here"), F.greatest(so_far["best"], here).alias("best"))
+
+            return F.aggregate(places, none, extend, lambda end: end["best"])
+
+        matched = F.filter(places, lambda i: F.exists(want["offsets"], lambda o: in_place(i, o)))
+        return F.struct(want["item_id"].alias("item_id"), F.size(matched).alias("matched"), F.size(want["item"]).alias("item_words"),
+                        F.array_max(F.transform(want["offsets"], stretch)).alias("stretch"))
+
+    # The one-element array names the words, so that they are cut once a text.
+    compared = F.flatten(F.transform(F.array(_words(F.col("text"))), lambda words: F.transform(
+        "wanted", lambda want: compare(words, want))))
+    return (texts.join(wanted, "text_key").select("doc_id", F.explode(compared).alias("found")).select("doc_id", "found.*")
+            .where((F.col("matched") >= least_share * F.col("item_words")) | (F.col("stretch") >= least_stretch)))
 
 
 def without_benchmark_texts(docs: DataFrame, benchmark: DataFrame,

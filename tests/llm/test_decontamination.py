@@ -57,3 +57,16 @@ def test_empty_tables(spark):
     assert dc.benchmark_overlaps(frame, bench).count() == 0
     full = spark.createDataFrame([(1, "a b c d e f g h i")], "doc_id long, text string")
     assert dc.without_benchmark_texts(full, bench.limit(0)).count() == 1
+
+
+def test_finds_part_of_a_long_item(spark):
+    """A third of an item counts if it is long enough; a replaced word costs four; all items of a text are found."""
+    item = [f"w{i}" for i in range(90)]
+    other = [f"v{i}" for i in range(30)]
+    changed = item[30:55]
+    changed[12] = "else"
+    texts = [(1, item[30:50]), (2, item[30:49]), (3, changed), (4, changed[:-2]), (5, item[60:85] + other + item[:25]), (6, item[::2])]
+    docs = spark.createDataFrame([(i, "before " + " ".join(t) + " after") for i, t in texts], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.matched, r.stretch) for r in dc.benchmark_overlaps(docs, bench).collect()}
+    assert found == {(1, 1): (20, 20), (3, 1): (24, 20), (5, 1): (50, 25), (5, 2): (30, 30)}
