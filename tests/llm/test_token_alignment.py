@@ -16,7 +16,7 @@ A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 TEXTS = [None, "", " ", "  ", "a", "Hello world", "It's  the\tend.\n\n next   line \n", "naïve café, 漢字 𝄞 ﬁ", "<|endoftext|> <s></s> x",
-         "spaces at end   ", "▁ lower block", " lead", "x" * 3000, "1234567890 12,5 %%%", "Straße breit \r\n ok", "a\x00b \x1c c",
+         "spaces at end   ", "one at end ", "and. ", "▁ lower block", " lead", "x" * 3000, "1234567890 12,5 %%%", "Straße breit \r\n ok", "a\x00b \x1c c",
          "unbelievable internationalization of tokenizers", "the cat the cat the cat"]
 
 
