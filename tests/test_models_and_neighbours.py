@@ -243,3 +243,19 @@ def test_five_top_features_even_if_the_tree_uses_fewer(spark, tiny, odd, sf001):
         order = [(-r["importance"], r["feature"]) for r in top]
         assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
         assert order == sorted(set(order)) and all(0 <= r["importance"] <= 1 for r in top)
+
+
+def test_kernel_features_come_in_small_parts(spark, monkeypatch):
+    """A large input batch is mapped some hundred rows at a time, each row as by the whole batch."""
+    from ledgerline.models import kernel
+    rows = np.random.default_rng(3).normal(size=(1_201, 4))
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, x array<double>")
+    mapped = []
+    plain = type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda self, f, schema: mapped.append(f) or plain(self, f, schema))
+    kernel.random_fourier_features(df, "x", gamma=0.5, components=20, seed=1)
+    parts = list(mapped[0](iter([df.toPandas()])))
+    assert max(map(len, parts)) <= 500
+    assert [i for p in parts for i in p["id"]] == list(range(1_201))
+    w, b = kernel.fourier_weights(4, 20, 0.5, 1)
+    assert np.allclose(np.stack([z for p in parts for z in p["rff"]]), np.sqrt(0.1) * np.cos(rows @ w + b))
