@@ -259,3 +259,18 @@ def test_kernel_features_come_in_small_parts(spark, monkeypatch):
     assert [i for p in parts for i in p["id"]] == list(range(1_201))
     w, b = kernel.fourier_weights(4, 20, 0.5, 1)
     assert np.allclose(np.stack([z for p in parts for z in p["rff"]]), np.sqrt(0.1) * np.cos(rows @ w + b))
+
+
+def test_kernel_features_of_number_columns_come_in_small_parts(spark, monkeypatch):
+    """Inputs in columns of their own are mapped in parts too, and other columns stay with their rows."""
+    from ledgerline.models import kernel
+    rows = np.random.default_rng(4).normal(size=(1_201, 2))
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows.tolist())], "id long, u double, v double")
+    mapped = []
+    plain = type(df).mapInPandas
+    monkeypatch.setattr(type(df), "mapInPandas", lambda self, f, schema: mapped.append(f) or plain(self, f, schema))
+    kernel.random_fourier_features(df, ["u", "v"], gamma=0.5, components=10, seed=2)
+    parts = list(mapped[0](iter([df.toPandas()])))
+    assert max(map(len, parts)) <= 500 and list(parts[0].columns) == ["id", "rff"]
+    w, b = kernel.fourier_weights(2, 10, 0.5, 2)
+    assert np.allclose(np.stack([z for p in parts for z in p["rff"]]), np.sqrt(0.2) * np.cos(rows @ w + b))
