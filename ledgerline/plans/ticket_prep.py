@@ -353,7 +353,7 @@ def ticket_csv_round_trip(spark: SparkSession, base: str, target: str | None = N
     rows stand only in the export or only in the stored table.
     """
     from ledgerline.session import new_run_path, write_reports
-    from ledgerline.sources.exports import as_latin1, read_export, write_export
+    from ledgerline.sources.exports import as_latin1, read_export, row_differences, write_export
 
     target = target or new_run_path(spark, "ticket_exports")
     loaded, reports = [], []
@@ -361,11 +361,7 @@ def ticket_csv_round_trip(spark: SparkSession, base: str, target: str | None = N
         stored = read_table(spark, base, name)
         write_export(stored, f"{target}/{source}")
         rows = read_export(spark, f"{target}/{source}", stored.schema)
-        latin1 = as_latin1(stored)
-        different = (rows.exceptAll(latin1).select(KEY).union(latin1.exceptAll(rows).select(KEY))
-                     .agg(F.count("*").alias("different")))
-        reports.append(rows.agg(F.count("*").alias("rows")).crossJoin(different)
-                       .select(F.lit(source).alias("source"), "rows", "different"))
+        reports.append(row_differences(rows, as_latin1(stored)).select(F.lit(source).alias("source"), "rows", "different"))
         loaded.append(rows.select(F.lit(source).alias("source"), "*"))
     write_reports({"differences": reports[0].unionByName(reports[1])}, target)
     return loaded[0].unionByName(loaded[1], allowMissingColumns=True)

@@ -54,3 +54,20 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(texts).options(**_FORMAT).csv(path).select([
         loaded(f.name).alias(f.name) if f.dataType == StringType()
         else F.nullif(F.col(f.name), F.lit("NA")).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def row_differences(loaded: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row: ``rows`` of ``loaded``, and how many rows stand only there or only in ``stored`` (``different``).
+
+    Repeats count as often as they stand.  Tables of the same columns are compared by a SHA-256 digest of each
+    whole row, so that each row is shuffled once and as 32 bytes.
+    """
+    def digests(df: DataFrame, is_loaded: int) -> DataFrame:
+        # Nulls are left out of the JSON text, which tells them from any value.
+        row = F.to_json(F.struct(*loaded.columns))
+        return df.select(F.unhex(F.sha2(row, 256)).alias("row"), F.lit(is_loaded).alias("loaded"))
+
+    counts = digests(loaded, 1).unionAll(digests(stored, 0)).groupBy("row").agg(
+        F.sum("loaded").alias("loaded"), F.sum(1 - F.col("loaded")).alias("stored"))
+    return counts.agg(F.coalesce(F.sum("loaded"), F.lit(0)).alias("rows"),
+                      F.coalesce(F.sum(F.abs(F.col("loaded") - F.col("stored"))), F.lit(0)).alias("different"))

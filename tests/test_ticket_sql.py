@@ -141,3 +141,17 @@ def test_csv_report_counts_lost_rows(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "read_export", lambda spark, path, schema: read(spark, path, schema).orderBy("ticket_id").offset(3))
     prep.ticket_csv_round_trip(spark, odd, str(tmp_path))
     assert [r["different"] for r in spark.read.parquet(str(tmp_path / "differences")).collect()] == [3, 3]
+
+
+def test_row_differences_shuffle_each_row_once(spark):
+    """Repeats and nulls count, and only digests are dealt out."""
+    from ledgerline.sources.exports import row_differences
+    schema = "id long, text string, amount double"
+    stored = spark.createDataFrame([(1, "a", 1.5), (1, "a", 1.5), (2, None, 0.1), (3, "", None), (4, "b", 2.0)], schema)
+    loaded = spark.createDataFrame([(1, "a", 1.5), (2, None, 0.1), (3, None, None), (4, "b", 2.0), (4, "b", 2.0)], schema)
+    found = row_differences(loaded, stored)
+    assert found.first().asDict() == {"rows": 5, "different": 4}
+    assert row_differences(stored, stored).first().asDict() == {"rows": 5, "different": 0}
+    assert row_differences(stored.limit(0), stored.limit(0)).first().asDict() == {"rows": 0, "different": 0}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
