@@ -72,6 +72,24 @@ def test_variants_meet_through_their_original(spark):
     assert len(out) == 300 and {r.class_id for r in out} == {0}
 
 
+def test_every_pair_of_a_large_group_meets(spark, monkeypatch):
+    """Made-up texts that all share one sketch and no other, alike by twos."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"g{i}w{n}" for n in range(200)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:rng.randrange(185, 199)]))]
+    texts = spark.createDataFrame(rows, "doc long, text string")
+    sketched = texts.mapInArrow(
+        nd._sketch_batches, "doc long, c1 long, c2 long, sketches array<long>, size long, outline array<long>")
+    own = ", ".join(f"xxhash64(doc, {n})" for n in range(1, nd.SKETCHES))
+    contents = sketched.selectExpr("doc as first", f"array(5L, {own}) as s", "size", "outline")
+    for blocks_of in (5_000, 13):
+        monkeypatch.setattr(nd, "_BLOCK_OUTLINES", blocks_of, raising=False)
+        links = {(min(r), max(r)) for r in nd._verified_links(contents, texts, 0.8).collect()}
+        assert links == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_shared_and_missing_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (8, "a b c d e f"), (9, "q r s")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
