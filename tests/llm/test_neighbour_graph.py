@@ -47,3 +47,31 @@ def test_few_rows(spark):
     out = ng.nearest_neighbours(table, lambda i: i % 20 == 0).orderBy("rank").collect()
     assert [tuple(r) for r in out] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert ng.nearest_neighbours(table.limit(0), lambda i: i % 20 == 0).count() == 0
+
+
+def test_vectors_are_sent_once_and_queries_once_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(ng, "_SHARD_NODES", 50)
+    for rows in (200, 400):
+        table = spark.range(rows).selectExpr("id", "array(float(id), 1f) as vector")
+        held, asked = ng.deal(table, table.where("id % 20 = 0"))
+        assert held.count() == rows and held.select("shard").distinct().count() == rows // 50
+        assert asked.count() == asked.distinct().count() == rows // 20 * (rows // 50)
+
+
+def test_very_large_numbers(spark):
+    table = spark.createDataFrame([(0, [1e30, 1.0]), (1, [1e30, 0.0]), (2, [-1e30, 5.0]), (3, [1.0, 2.0])],
+                                  "vec_id long, embedding array<float>")
+    out = ng.nearest_neighbours(table, lambda i: i % 20 == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in out] == [1, 3, 2]
+
+
+def test_recall_stays_as_the_table_grows():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(12_000, 64)).astype("f4")
+    members = ng.neighbour_lists(x)
+    asked = np.arange(0, len(x), 60)
+    found = ng._walk(x, members, x[asked], asked)
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    true = np.argsort(-scores, axis=1)[:, :20]
+    assert np.mean([np.isin(t, f).mean() for t, f in zip(true, found)]) >= 0.95
