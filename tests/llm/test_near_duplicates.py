@@ -114,3 +114,9 @@ def test_edits_equal_the_full_table():
         for most in (0, 2, 20):
             got = nd.banded_edits(np.array(a, "u8"), np.array(b, "u8"), most)
             assert got == (row[-1] if row[-1] <= most else None)
+
+
+def test_units_with_the_same_texts_give_the_same_pairs():
+    """A chain, in which each text is like its neighbours only, is joined to its first text."""
+    pairs = nd._spanning_pairs(6, lambda i, rest: (np.abs(rest - i) == 1) & (np.maximum(rest, i) != 4))
+    assert sorted(pairs) == [(0, 1), (0, 2), (0, 3), (4, 5)]
