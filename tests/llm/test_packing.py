@@ -89,3 +89,19 @@ def test_ids_are_those_of_the_library(path):
 def test_empty_table(spark, path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, path).count() == 0
+
+
+def test_memory_is_bounded(spark, path, monkeypatch):
+    """The encoder forgets words, and token ids don't go through Python again to get their places."""
+    monkeypatch.setattr(packing, "_MOST_WORDS", 50)
+    monkeypatch.setattr(packing, "_MOST_STEMS", 100)
+    with open(path, encoding="utf-8") as file:
+        encoder = packing._Encoder(file.read())
+    letters = "abcdefghij"
+    for a in letters:
+        for b in letters:
+            encoder.encode(" ".join(a + b + c for c in letters))
+            assert len(encoder.known) <= 60 and len(encoder.stems) <= 160
+    pieces = spark.createDataFrame([(i, 0, 30 + i % 3) for i in range(20)], "doc_id long, piece int, length long")
+    placed = packing.place_pieces(pieces, 64)
+    assert placed.count() == 20 and "MapInArrow" not in placed._jdf.queryExecution().toString()
