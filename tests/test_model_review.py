@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from ledgerline.metrics.binary import roc_auc
 from ledgerline.models.boosting import fit_boosted_stumps
 from ledgerline.operators.profile import describe
 from ledgerline.plans import compliance, model_review, ticket_prep
+from ledgerline.selection.crossval import compare_models
 
 
 def test_backtest_learns_from_earlier_years_only(spark, sf001):
@@ -81,3 +83,30 @@ def test_boosting_learns_a_sum_of_steps(spark):
 def test_model_comparison_lists_five_models(spark, sf001):
     got = compliance.ticket_model_comparison(spark, sf001).collect()
     assert {r["model"] for r in got} == {"logistic", "neighbours", "kernel", "forest", "boosting"} and len(got) == 25
+
+
+class _FirstFeature:
+    """Scores a row by its first feature, and counts how often rows are prepared and scored."""
+
+    def __init__(self):
+        self.prepared, self.scored = 0, 0
+
+    def prepare(self, df, rows):
+        self.prepared += 1
+        return df.withColumn("score", vector_to_array("features")[0])
+
+    def __call__(self, train, params):
+        return self
+
+    def transform(self, df):
+        self.scored += 1
+        return df
+
+
+def test_compared_models_see_rows_once(spark):
+    df = spark.createDataFrame([(i, Vectors.dense([float(i % 2)]), float(i % 2)) for i in range(60)],
+                               ["id", "features", "label"])
+    model = _FirstFeature()
+    got = compare_models(df, "id", "label", None, {"first": model}, sizes=(0.5, 1.0)).collect()
+    assert [(r["model"], r["folds"], r["train_mean"], r["validation_mean"]) for r in got] == [("first", 3, 1.0, 1.0)] * 2
+    assert model.prepared == 1 and model.scored == 6
